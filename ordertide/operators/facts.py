@@ -37,12 +37,14 @@ ORDER_FLAGS = ["is_cancelled", "is_fully_refunded", "is_zero_current_total", "is
 ORDER_IDENTITY = ["store", "week", "created_at_paris", "order_name", "order_id", "financial_status"]
 
 
-def typed_orders(docs: DataFrame, configs: DataFrame, with_lines: bool = False) -> DataFrame:
+def typed_orders(docs: DataFrame, configs: DataFrame, with_lines: bool = False,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Landed documents (any sync, any window) with typed order-level columns.
 
     Keeps ``name``, ``sync_id``, ``created_utc`` and the window bounds for the
     version and window filters. With ``with_lines`` the line items and the
-    order's flattened refund lines are kept for :func:`line_facts`.
+    order's flattened refund lines are kept for :func:`line_facts`; ``keep``
+    names further document columns to carry along unchanged.
     """
     d = with_created_instant(attach_store_windows(docs, configs))
     local = local_wall_clock(F.col("created_utc"), F.col("reporting_tz"))
@@ -61,6 +63,7 @@ def typed_orders(docs: DataFrame, configs: DataFrame, with_lines: bool = False)
     ]
     if with_lines:
         cols += ["line_items", refund_lines("refunds").alias("refund_lines")]
+    cols += [c for c in keep if not (with_lines and c == "line_items")]
     out = d.select(*cols)
     return out.withColumns(order_flags())
 
@@ -80,12 +83,18 @@ def order_flags() -> dict[str, F.Column]:
 
 
 def current_orders(docs: DataFrame, configs: DataFrame, with_lines: bool = False,
-                   on_bad_time: str = "error") -> DataFrame:
+                   on_bad_time: str = "error", keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed current versions of in-window orders: the shared input of both fact tables."""
-    typed = typed_orders(docs, configs, with_lines=with_lines)
+    typed = typed_orders(docs, configs, with_lines=with_lines, keep=keep)
     return keep_inside_window(current_versions(typed), on_bad_time=on_bad_time)
 
 
+def in_window_documents(docs: DataFrame, configs: DataFrame, on_bad_time: str = "error") -> DataFrame:
+    """Raw current in-window document rows (copies included) with ``created_utc`` and window bounds."""
+    d = with_created_instant(attach_store_windows(docs, configs))
+    return keep_inside_window(current_versions(d), on_bad_time=on_bad_time)
+
+
 def order_audit(docs: DataFrame, configs: DataFrame, on_bad_time: str = "error") -> DataFrame:
     """Order fact table: one row per current in-window document row (copies each count)."""
     return conform(current_orders(docs, configs, on_bad_time=on_bad_time), schema.ORDER_AUDIT)

@@ -62,6 +62,21 @@ def decode_pages(pages: DataFrame) -> DataFrame:
         *[F.col("doc")[c].alias(c) for c in DOCUMENT_COLUMNS])
 
 
+def _size_or_null(c: str) -> Column:
+    return F.when(F.col(c).isNotNull(), F.size(c)).cast("int")
+
+
+def decoded_page_summary(pages: DataFrame) -> DataFrame:
+    """Decoded documents with their key text fields, shipping amount and array sizes."""
+    d = decode_pages(pages)
+    out = d.select(
+        "page_id", "store", "sync_id", "requested_at", "order_index", "id", "name", "created_at",
+        "cancelled_at", "financial_status", "currency", "total_price", "current_total_price",
+        F.col("total_shipping_price_set")["shop_money"]["amount"].alias("total_shipping_amount"),
+        _size_or_null("line_items").alias("line_count"), _size_or_null("refunds").alias("refund_count"))
+    return out
+
+
 def page_quarantine(pages: DataFrame) -> DataFrame:
     """Successful responses whose body cannot be decoded, with the reason and body length."""
     c = classify_pages(pages)
