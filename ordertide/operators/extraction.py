@@ -239,42 +239,41 @@ def slice_count_reconciliation(slices: DataFrame, landed: DataFrame, bucket_seco
 def extract_slice_plan(landed: DataFrame, configs: DataFrame, max_orders: int = 1000) -> DataFrame:
     """Split each store's window into slices by repeated halving until each holds at most ``max_orders``.
 
-    Halving is deterministic, so every order's chain of enclosing slices can
-    be computed inside its row; one aggregation counts orders per slice at
-    every depth, and the plan is the set of children of split slices that
-    are not split themselves. A slice lasting one second or less is never split.
+    Works level by level: only orders inside slices that must still be split
+    take part in the next level, where each moves to the half holding its
+    instant and one aggregation counts the halves (empty halves count 0). A
+    slice lasting one second or less is never split. The number of levels
+    grows with the logarithm of orders per slice. Each level's orders and
+    slices are materialised with a reliable checkpoint, so a level never
+    recomputes the ones before it and the plan stays small.
     """
     orders = current_versions(landed.select("store", "name", "sync_id", "created_at")).dropDuplicates(["store", "name"])
     win = broadcast_if_small(store_windows(configs).select(
-        "store", F.unix_micros("window_start_utc").alias("root_lo"), F.unix_micros("window_end_excl").alias("root_hi")))
-    o = orders.join(win, "store").withColumn("t", F.unix_micros(parse_instant("created_at")))
-    o = o.filter((F.col("t") >= F.col("root_lo")) & (F.col("t") < F.col("root_hi")))
-    # Enough halvings to reach one second from any window shorter than 2**62 microseconds.
-    depth = 64
-    root = F.struct(F.col("root_lo").alias("lo"), F.col("root_hi").alias("hi"))
-
-    def halve(acc, _):
-        last = F.element_at(acc, -1)
-        lo, hi = last["lo"], last["hi"]
-        mid = lo + F.floor((hi - lo) / 2).cast("bigint")
-        child = F.when(F.col("t") < mid, F.struct(lo.alias("lo"), mid.alias("hi"))) \
-            .otherwise(F.struct(mid.alias("lo"), hi.alias("hi")))
-        return F.when(hi - lo > 1_000_000, F.array_append(acc, child)).otherwise(acc)
-
-    path = F.aggregate(F.sequence(F.lit(1), F.lit(depth)), F.array(root), halve)
-    nodes = o.select("store", F.explode(path).alias("n")).select("store", F.col("n")["lo"].alias("lo"),
-                                                                 F.col("n")["hi"].alias("hi"))
-    counts = nodes.groupBy("store", "lo", "hi").agg(F.count(F.lit(1)).alias("orders"))
-    split = counts.filter((F.col("orders") > max_orders) & (F.col("hi") - F.col("lo") > 1_000_000))
+        "store", F.unix_micros("window_start_utc").alias("lo"), F.unix_micros("window_end_excl").alias("hi")))
+    active = (orders.join(win, "store").withColumn("t", F.unix_micros(parse_instant("created_at")))
+              .filter((F.col("t") >= F.col("lo")) & (F.col("t") < F.col("hi"))).select("store", "t", "lo", "hi"))
+    counts = active.groupBy("store", "lo", "hi").agg(F.count(F.lit(1)).alias("orders"))
+    nodes = win.join(counts, ["store", "lo", "hi"], "left").withColumn("orders", F.coalesce(F.col("orders"), F.lit(0)))
+    active, nodes = reliable_checkpoint(active), reliable_checkpoint(nodes)
+    must_split = (F.col("orders") > max_orders) & (F.col("hi") - F.col("lo") > 1_000_000)
     mid = F.col("lo") + F.floor((F.col("hi") - F.col("lo")) / 2).cast("bigint")
-    children = split.select("store", F.explode(F.array(F.struct(F.col("lo").alias("lo"), mid.alias("hi")),
-                                                         F.struct(mid.alias("lo"), F.col("hi").alias("hi")))).alias("c"))
-    children = children.select("store", F.col("c")["lo"].alias("lo"), F.col("c")["hi"].alias("hi"))
-    roots = win.select("store", F.col("root_lo").alias("lo"), F.col("root_hi").alias("hi"))
-    candidates = roots.unionByName(children)
-    final = candidates.join(split.select("store", "lo", "hi"), ["store", "lo", "hi"], "left_anti")
-    final = final.join(counts, ["store", "lo", "hi"], "left").withColumn(
-        "orders", F.coalesce(F.col("orders"), F.lit(0)))
+    final = None
+    while True:
+        keep = nodes.filter(~must_split)
+        final = keep if final is None else final.unionByName(keep)
+        split = nodes.filter(must_split).select("store", "lo", "hi")
+        if split.isEmpty():
+            break
+        active = active.join(split, ["store", "lo", "hi"], "left_semi")
+        active = active.select("store", "t", F.when(F.col("t") < mid, F.col("lo")).otherwise(mid).alias("lo"),
+                               F.when(F.col("t") < mid, mid).otherwise(F.col("hi")).alias("hi"))
+        halves = split.select("store", F.explode(F.array(
+            F.struct(F.col("lo").alias("lo"), mid.alias("hi")),
+            F.struct(mid.alias("lo"), F.col("hi").alias("hi")))).alias("c")).select("store", "c.lo", "c.hi")
+        counts = active.groupBy("store", "lo", "hi").agg(F.count(F.lit(1)).alias("orders"))
+        nodes = halves.join(counts, ["store", "lo", "hi"], "left").withColumn(
+            "orders", F.coalesce(F.col("orders"), F.lit(0)))
+        active, nodes = reliable_checkpoint(active), reliable_checkpoint(nodes)
     out = final.select("store", F.timestamp_micros("lo").alias("slice_start"),
                        F.timestamp_micros("hi").alias("slice_end"), "orders")
     return conform(out, "store string, slice_start timestamp, slice_end timestamp, orders bigint")
