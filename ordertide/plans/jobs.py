@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.operators import analytics, extraction, facts, quality, reports, versions
+from ordertide.operators import analytics, extraction, facts, models, quality, reports, versions
 from ordertide.operators.documents import current_versions
 from ordertide.sources import pages as pages_ops
 from ordertide.sources import tables
@@ -309,3 +309,13 @@ def slice_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_slice_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time slices of each store's window holding at most 1000 orders each."""
     return extraction.extract_slice_plan(tables.shop_orders(spark, data_dir), tables.store_configs(spark, data_dir))
+
+
+def refund_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out orders scored by a model of ending cancelled or fully refunded."""
+    return models.refund_propensity(order_audit(spark, data_dir), line_audit(spark, data_dir))
+
+
+def weekly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next four weeks of current net sales per store and currency."""
+    return models.weekly_sales_forecast(reports.weekly_summary(order_audit(spark, data_dir), sort=False))
