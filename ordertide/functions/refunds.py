@@ -53,8 +53,13 @@ def units(array: Column) -> Column:
 
 
 def gross_items(line_items: Column | str = "line_items") -> Column:
-    """Units sold on all lines of the order."""
-    return units(F.coalesce(_col(line_items), _empty(schema.LINE_ITEM)))
+    """Units sold on all lines of the order.
+
+    Folds over the quantity texts alone, so a scan reads only
+    ``line_items.quantity`` and not titles or SKUs.
+    """
+    quantities = F.coalesce(_col(line_items)["quantity"], F.array().cast("array<string>"))
+    return F.aggregate(quantities, F.lit(0).cast("bigint"), lambda acc, q: acc + parse_quantity(q))
 
 
 def refunded_items(refunds: Column | str = "refunds") -> Column:

@@ -45,13 +45,13 @@ def typed_orders(docs: DataFrame, configs: DataFrame, with_lines: bool = False,
     version and window filters. With ``with_lines`` the line items and the
     order's flattened refund lines are kept for :func:`line_facts`; ``keep``
     names further document columns to carry along unchanged.
+
+    Amounts, refunds and units are typed straight over the scan, before the
+    join with the store configuration, so Parquet reads only the nested
+    fields they use.
     """
-    d = with_created_instant(attach_store_windows(docs, configs))
-    local = local_wall_clock(F.col("created_utc"), F.col("reporting_tz"))
     cols = [
-        "store", "name", "sync_id", "created_utc", "window_start_utc", "window_end_excl",
-        week_start(local.cast("date")).alias("week"),
-        wall_clock_text(local).alias("created_at_paris"),
+        "store", "name", "sync_id", "created_at",
         F.col("name").alias("order_name"),
         F.col("id").alias("order_id"),
         "financial_status", "cancelled_at", "currency",
@@ -64,7 +64,12 @@ def typed_orders(docs: DataFrame, configs: DataFrame, with_lines: bool = False,
     if with_lines:
         cols += ["line_items", refund_lines("refunds").alias("refund_lines")]
     cols += [c for c in keep if not (with_lines and c == "line_items")]
-    out = d.select(*cols)
+    d = with_created_instant(attach_store_windows(docs.select(*cols), configs))
+    local = local_wall_clock(F.col("created_utc"), F.col("reporting_tz"))
+    out = d.select(
+        "*", week_start(local.cast("date")).alias("week"), wall_clock_text(local).alias("created_at_paris")
+    ).drop("reporting_tz", "configured_currency", "window_start_local", "window_end_local", "window_end_utc",
+           "created_at")
     return out.withColumns(order_flags())
 
 
