@@ -23,8 +23,12 @@ def trimmed(c: Column | str) -> Column:
 
 
 def money_or_null(c: Column | str) -> Column:
-    """Trimmed text as ``decimal(18,4)``, or null when it is not a finite decimal number."""
-    return trimmed(c).try_cast(MONEY)
+    """Trimmed text as ``decimal(18,4)``, or null when it is not a finite decimal number.
+
+    Spark's text-to-decimal cast ignores surrounding white space itself, so
+    no separate trim runs on this hot path.
+    """
+    return _col(c).try_cast(MONEY)
 
 
 def parse_money(c: Column | str) -> Column:
@@ -37,9 +41,13 @@ def parse_money(c: Column | str) -> Column:
 
 
 def money_state(c: Column | str) -> Column:
-    """``missing`` (null or blank), ``unparsable`` or ``parsed`` for a money text."""
+    """``missing`` (null or blank), ``unparsable`` or ``parsed`` for a money text.
+
+    Any finite decimal number counts as parsed, also one too large for the
+    report type, so the check uses a wide decimal.
+    """
     return (F.when(_col(c).isNull() | (trimmed(c) == ""), F.lit("missing"))
-            .when(money_or_null(c).isNull(), F.lit("unparsable"))
+            .when(_col(c).try_cast("decimal(38,10)").isNull(), F.lit("unparsable"))
             .otherwise(F.lit("parsed")))
 
 
@@ -49,5 +57,5 @@ def parse_quantity(c: Column | str) -> Column:
     Text that is not a number also reads as 0, so one malformed line cannot
     stop a whole report.
     """
-    as_dec = trimmed(c).try_cast("decimal(38,6)")
+    as_dec = _col(c).try_cast("decimal(38,6)")
     return F.coalesce(as_dec.try_cast("bigint"), F.lit(0).cast("bigint"))

@@ -18,12 +18,26 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# Tables whose rows carry nested documents or page bodies, parsed with much CPU per row.
+DOCUMENT_TABLES = ("shop_orders", "order_pages")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One landed table; ``name`` is ``shop_orders``, ``order_pages``, ``store_configs`` or ``extract_slices``."""
+    """One landed table; ``name`` is ``shop_orders``, ``order_pages``, ``store_configs`` or ``extract_slices``.
+
+    A document table stored in fewer file splits than the session has task
+    slots is spread over all slots before parsing; a large landing folder
+    already has enough splits and is read as it is.
+    """
     reader = spark.read
     if name in TABLE_SCHEMAS:
         reader = reader.schema(TABLE_SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    if name in DOCUMENT_TABLES:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df
 
 
 def shop_orders(spark: SparkSession, data_dir: str) -> DataFrame:

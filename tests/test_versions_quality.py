@@ -74,7 +74,7 @@ def _state(text):
         d = Decimal(text.strip())
     except InvalidOperation:
         return "unparsable"
-    if not d.is_finite() or abs(d) >= Decimal("1e14"):
+    if not d.is_finite() or abs(d) >= Decimal("1e28"):
         return "unparsable"
     return "parsed"
 
