@@ -7,7 +7,7 @@ Copies within that sync all count, as the reports have always counted them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.timefmt import local_instant, parse_instant
@@ -17,12 +17,16 @@ from ordertide.operators.common import broadcast_if_small
 def current_versions(docs: DataFrame, keys: tuple[str, ...] = ("store", "name")) -> DataFrame:
     """Rows whose ``sync_id`` is the largest of their key; all copies of that sync are kept.
 
-    One shuffle on the key. Keys are order-level, so even a store holding a
-    large share of the rows spreads over many tasks.
+    The largest sync per key comes from a partial (map-side) aggregation, so
+    copies collapse before they are shuffled; the rows are then kept by a
+    left-semi join on key and sync, which adaptive execution splits when one
+    order's copies make up a large share of the rows.
     """
-    w = Window.partitionBy(*keys)
-    return (docs.withColumn("__latest", F.max("sync_id").over(w))
-            .filter(F.col("sync_id") == F.col("__latest")).drop("__latest"))
+    latest = docs.groupBy(*keys).agg(F.max("sync_id").alias("__latest"))
+    # No row's sync exceeds the largest, so ">=" keeps exactly the latest rows while the join
+    # keys stay the order key that the aggregation is already partitioned on.
+    cond = [docs[k] == latest[k] for k in keys] + [docs["sync_id"] >= latest["__latest"]]
+    return docs.join(latest, cond, "left_semi")
 
 
 def store_windows(configs: DataFrame) -> DataFrame:

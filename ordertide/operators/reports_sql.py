@@ -187,3 +187,110 @@ REFERENCE_SQL = {
     "weekly_line_totals": WEEKLY_LINE_TOTALS_SQL,
     "weekly_reconciliation": WEEKLY_RECONCILIATION_SQL,
 }
+
+_MEASURES_SQL = """
+  CAST(count(order_id) AS BIGINT) AS gross_orders,
+  CAST(count_if(is_net_order) AS BIGINT) AS net_orders,
+  CAST(count_if(is_cancelled) AS BIGINT) AS cancelled_orders,
+  CAST(count_if(is_fully_refunded) AS BIGINT) AS fully_refunded_orders,
+  CAST(count_if(is_zero_current_total) AS BIGINT) AS zero_current_total_orders,
+  CAST(sum(gross_total) AS DECIMAL(28,4)) AS gross_sales,
+  CAST(sum(current_total) AS DECIMAL(28,4)) AS current_net_sales,
+  CAST(sum(refund_amount) AS DECIMAL(28,4)) AS refunds,
+  CAST(sum(gross_items) AS BIGINT) AS gross_items,
+  CAST(sum(refunded_items) AS BIGINT) AS refunded_items,
+  CAST(sum(net_items) AS BIGINT) AS net_items"""
+
+MONTHLY_SUMMARY_SQL = f"""
+SELECT store, CAST(date_trunc('month', CAST(substr(created_at_paris, 1, 10) AS DATE)) AS DATE) AS month,
+  currency, {_MEASURES_SQL}
+FROM ({ORDER_AUDIT_SQL}) oa GROUP BY ALL
+"""
+
+DAILY_ORDER_SUMMARY_SQL = f"""
+SELECT store, CAST(substr(created_at_paris, 1, 10) AS DATE) AS day, currency,
+  CAST(count(*) AS BIGINT) AS orders, CAST(count_if(is_net_order) AS BIGINT) AS net_orders,
+  CAST(sum(gross_total) AS DECIMAL(28,4)) AS gross_sales,
+  CAST(sum(current_total) AS DECIMAL(28,4)) AS current_net_sales,
+  CAST(sum(refund_amount) AS DECIMAL(28,4)) AS refunds, CAST(sum(net_items) AS BIGINT) AS net_items
+FROM ({ORDER_AUDIT_SQL}) oa GROUP BY ALL
+"""
+
+ALL_STORES_WEEKLY_ROLLUP_SQL = f"""
+SELECT week, currency, CAST(count(DISTINCT store) AS BIGINT) AS stores,
+  CAST(sum(gross_orders) AS BIGINT) AS gross_orders, CAST(sum(net_orders) AS BIGINT) AS net_orders,
+  CAST(sum(cancelled_orders) AS BIGINT) AS cancelled_orders,
+  CAST(sum(fully_refunded_orders) AS BIGINT) AS fully_refunded_orders,
+  CAST(sum(zero_current_total_orders) AS BIGINT) AS zero_current_total_orders,
+  CAST(sum(gross_sales) AS DECIMAL(38,4)) AS gross_sales,
+  CAST(sum(current_net_sales) AS DECIMAL(38,4)) AS current_net_sales,
+  CAST(sum(refunds) AS DECIMAL(38,4)) AS refunds, CAST(sum(gross_items) AS BIGINT) AS gross_items,
+  CAST(sum(refunded_items) AS BIGINT) AS refunded_items, CAST(sum(net_items) AS BIGINT) AS net_items
+FROM ({WEEKLY_SUMMARY_SQL}) ws GROUP BY week, currency
+"""
+
+ORDER_FLAG_COMBINATIONS_SQL = f"""
+SELECT store, week, is_cancelled, is_fully_refunded, is_zero_current_total,
+  CAST(count(*) AS BIGINT) AS orders, CAST(sum(gross_total) AS DECIMAL(28,4)) AS gross_sales,
+  CAST(sum(current_total) AS DECIMAL(28,4)) AS current_net_sales,
+  CAST(sum(refund_amount) AS DECIMAL(28,4)) AS refunds
+FROM ({ORDER_AUDIT_SQL}) oa GROUP BY ALL
+"""
+
+FINANCIAL_STATUS_BREAKDOWN_SQL = f"""
+SELECT store, week, financial_status, CAST(count(*) AS BIGINT) AS orders,
+  CAST(count_if(is_net_order) AS BIGINT) AS net_orders,
+  CAST(count_if(is_fully_refunded) AS BIGINT) AS fully_refunded_orders,
+  CAST(sum(gross_total) AS DECIMAL(28,4)) AS gross_sales,
+  CAST(sum(current_total) AS DECIMAL(28,4)) AS current_net_sales,
+  CAST(sum(refund_amount) AS DECIMAL(28,4)) AS refunds
+FROM ({ORDER_AUDIT_SQL}) oa GROUP BY ALL
+"""
+
+ORDER_SIZE_HISTOGRAM_SQL = f"""
+SELECT store,
+  CASE WHEN gross_items < 10 THEN CAST(gross_items AS VARCHAR) WHEN gross_items < 20 THEN '10-19'
+       WHEN gross_items < 50 THEN '20-49' ELSE '50+' END AS items_bucket,
+  CAST(count(*) AS BIGINT) AS orders, CAST(count_if(is_net_order) AS BIGINT) AS net_orders,
+  CAST(sum(gross_total) AS DECIMAL(28,4)) AS gross_sales
+FROM ({ORDER_AUDIT_SQL}) oa GROUP BY ALL
+"""
+
+CURRENT_TOTAL_DRIFT_SQL = f"""
+SELECT store, week, order_name, financial_status, gross_total, refund_amount, current_total,
+  CAST(greatest(gross_total - refund_amount, 0) AS DECIMAL(19,4)) AS expected_current,
+  CAST(current_total - greatest(gross_total - refund_amount, 0) AS DECIMAL(20,4)) AS drift
+FROM ({ORDER_AUDIT_SQL}) oa WHERE current_total <> greatest(gross_total - refund_amount, 0)
+"""
+
+ORDER_TOTAL_CONSISTENCY_SQL = f"""
+SELECT store, week, order_name, gross_total, subtotal_price, total_tax, shipping_amount,
+  CAST(gross_total - (subtotal_price + total_tax + shipping_amount) AS DECIMAL(19,4)) AS gap
+FROM ({ORDER_AUDIT_SQL}) oa WHERE gross_total <> subtotal_price + total_tax + shipping_amount
+"""
+
+OVER_REFUNDED_LINES_SQL = f"""
+SELECT store, week, order_name, line_item_id, sku, gross_quantity, refunded_quantity,
+  refunded_quantity - gross_quantity AS excess
+FROM ({LINE_AUDIT_SQL}) la WHERE refunded_quantity > gross_quantity
+"""
+
+SKU_FIRST_LAST_WEEK_SQL = f"""
+SELECT store, sku, min(week) AS first_week, max(week) AS last_week,
+  CAST(count(DISTINCT week) AS BIGINT) AS weeks_sold, CAST(count(*) AS BIGINT) AS lines,
+  CAST(sum(gross_quantity) AS BIGINT) AS gross_quantity
+FROM ({LINE_AUDIT_SQL}) la WHERE sku <> '' GROUP BY store, sku
+"""
+
+REFERENCE_SQL.update({
+    "monthly_summary": MONTHLY_SUMMARY_SQL,
+    "daily_order_summary": DAILY_ORDER_SUMMARY_SQL,
+    "all_stores_weekly_rollup": ALL_STORES_WEEKLY_ROLLUP_SQL,
+    "order_flag_combinations": ORDER_FLAG_COMBINATIONS_SQL,
+    "financial_status_breakdown": FINANCIAL_STATUS_BREAKDOWN_SQL,
+    "order_size_histogram": ORDER_SIZE_HISTOGRAM_SQL,
+    "current_total_drift": CURRENT_TOTAL_DRIFT_SQL,
+    "order_total_consistency": ORDER_TOTAL_CONSISTENCY_SQL,
+    "over_refunded_lines": OVER_REFUNDED_LINES_SQL,
+    "sku_first_last_week": SKU_FIRST_LAST_WEEK_SQL,
+})
