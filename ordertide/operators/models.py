@@ -15,7 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.operators.common import broadcast_if_small, conform, join_null_safe
+from ordertide.checkpoint import reliable_checkpoint
+from ordertide.operators.common import conform, join_null_safe
 
 # Order features known when the order is placed (nothing about refunds or current totals).
 NUMERIC_FEATURES = ["gross_total", "subtotal_price", "total_discounts", "total_tax", "shipping_amount",
@@ -56,9 +57,11 @@ def refund_propensity(order_audit: DataFrame, line_audit: DataFrame, holdout_wee
     ending cancelled or fully refunded, so accuracy can be measured on orders
     the model never saw.
     """
-    feats = order_features(order_audit, line_audit)
+    # The features feed several fits; materialising them once keeps each fit from re-deriving them.
+    feats = reliable_checkpoint(order_features(order_audit, line_audit))
     last = feats.groupBy("store").agg(F.max("week").alias("last_week"))
-    feats = feats.join(broadcast_if_small(last), "store").withColumn(
+    # One row per store, so it is broadcast.
+    feats = feats.join(F.broadcast(last), "store").withColumn(
         "held_out", F.col("week") > F.date_sub(F.col("last_week"), 7 * holdout_weeks))
     train, test = feats.filter(~F.col("held_out")), feats.filter(F.col("held_out"))
     stages = [
