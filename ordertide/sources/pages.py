@@ -101,3 +101,22 @@ def page_order_counts(pages: DataFrame) -> DataFrame:
     """Every response with the number of documents in its body (0 unless a 200)."""
     n = F.when(F.col("http_status") == 200, orders_in_body("body")).otherwise(F.lit(0).cast("bigint"))
     return pages.withColumn("orders_in_body", n)
+
+
+def read_page_files(spark, path: str) -> DataFrame:
+    """Order documents from landed page files (``{"orders": [...]}`` JSON, one page per file).
+
+    Each file is one body, decoded in the JVM with the declared page schema
+    and the same validity rules as API responses. A file that cannot be
+    decoded stops the read with an error instead of being dropped; a page
+    without an ``orders`` key, or with an empty array, gives no rows.
+    """
+    raw = spark.read.text(path, wholetext=True).select(
+        F.col("value").alias("body"), F.col("_metadata.file_path").alias("source_file"))
+    parsed = raw.withColumn("_parsed", parsed_body("body"))
+    reason = undecodable_reason(F.col("body"), F.col("_parsed"))
+    checked = parsed.filter(F.when(reason.isNotNull(), F.raise_error(F.concat(
+        F.lit("undecodable order page file ("), reason, F.lit("): "), F.col("source_file")))).otherwise(F.lit(True)))
+    docs = checked.select("source_file", F.posexplode(F.col("_parsed")["orders"]).alias("order_index", "doc"))
+    return docs.select("source_file", F.col("order_index").cast("int").alias("order_index"),
+                       *[F.col("doc")[c].alias(c) for c in DOCUMENT_COLUMNS])
