@@ -25,22 +25,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    """Join condition where a null key matches a null key."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    """Join on ``keys`` treating null as an ordinary value; keys come from the left side."""
+    """Join on ``keys`` treating null as an ordinary value.
+
+    Key columns come from the left side; in right and full joins, rows found
+    only on the right take their key values from the right side.
+    """
     r = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = None
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
         cond = c if cond is None else cond & c
+    if how in ("full", "outer", "full_outer", "right", "right_outer"):
+        marker = "__l_present"
+        j = left.withColumn(marker, F.lit(True)).join(r, cond, how)
+        j = j.select(*[F.when(F.col(marker).isNull(), F.col(f"__r_{c}")).otherwise(F.col(c)).alias(c)
+                       if c in keys else F.col(c) for c in left.columns],
+                     *[c for c in r.columns if not c.startswith("__r_")])
+        return j
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 

@@ -97,12 +97,6 @@ def orders_in_body(body: Column | str = "body") -> Column:
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("bigint")
 
 
-def page_order_counts(pages: DataFrame) -> DataFrame:
-    """Every response with the number of documents in its body (0 unless a 200)."""
-    n = F.when(F.col("http_status") == 200, orders_in_body("body")).otherwise(F.lit(0).cast("bigint"))
-    return pages.withColumn("orders_in_body", n)
-
-
 def read_page_files(spark, path: str) -> DataFrame:
     """Order documents from landed page files (``{"orders": [...]}`` JSON, one page per file).
 

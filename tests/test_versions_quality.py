@@ -35,6 +35,16 @@ def test_version_merge_matches_brute_force(landed):
     assert got == want
 
 
+def test_merging_the_merged_table_again_changes_nothing(landed):
+    from ordertide.sources.landed import landed_from_table
+    merged = versions.merged_documents(landed)
+    first = versions.order_version_merge(landed).select("store", "name", "order_id", "sync_id", "created_at")
+    again = versions.order_version_merge(landed_from_table(merged)).select(
+        "store", "name", "order_id", "sync_id", "created_at")
+    assert sorted(map(tuple, first.collect()), key=repr) == sorted(map(tuple, again.collect()), key=repr)
+    assert merged.groupBy("store", "name").count().filter("count > 1").count() == 0
+
+
 def test_duplicate_rows_match_brute_force(landed):
     got = {(r.store, r.name, r.sync_id): (r.copies, r.in_pages) for r in versions.duplicate_order_rows(landed).collect()}
     pdf = landed.select("store", "name", "sync_id", "source").toPandas()
