@@ -204,12 +204,13 @@ def sku_heavy_hitters(line_audit: DataFrame, support: float = 0.01) -> DataFrame
     """SKUs on at least ``support`` of a store's lines, with their line counts.
 
     Counts come from one partially aggregated group-by, so they are exact and
-    well within any approximation bound; the store total is a window over the
-    per-SKU counts, not over lines.
+    well within any approximation bound; store totals come from the per-SKU
+    counts, not from lines, and no task holds all of one store's SKUs.
     """
     per_sku = line_audit.groupBy("store", "sku").agg(F.count(F.lit(1)).alias("approx_lines"))
-    w = Window.partitionBy("store")
-    out = (per_sku.withColumn("store_lines", F.sum("approx_lines").over(w))
+    # One row per store, so the totals are broadcast to the per-SKU counts.
+    totals = per_sku.groupBy("store").agg(F.sum("approx_lines").alias("store_lines"))
+    out = (per_sku.join(F.broadcast(totals), "store")
            .filter(F.col("approx_lines") >= F.lit(support) * F.col("store_lines"))
            .withColumn("share", F.col("approx_lines").cast("double") / F.col("store_lines").cast("double")))
     return conform(out, "store string, sku string, approx_lines bigint, store_lines bigint, share double")
