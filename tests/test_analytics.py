@@ -148,3 +148,31 @@ def test_cumulative_sales_add_up(lines):
     got["c"] = got.currency.fillna("<null>")
     for _, g in got.sort_values("week").groupby(["store", "c", "sku"]):
         assert list(g.cumulative_net_quantity) == list(np.cumsum(g.week_net_quantity))
+
+
+def test_spelling_variants_match_brute_force(lines):
+    import re
+    got = {(r.store, r.sku_norm): (r.spellings, list(r.sku_list), r.lines)
+           for r in analytics.sku_spelling_variants(lines).collect()}
+    pdf = lines.filter("sku != ''").select("store", "sku").toPandas()
+    pdf["norm"] = pdf.sku.map(lambda s: re.sub(r"^[ \t\n\x0b\f\r]+|[ \t\n\x0b\f\r]+$", "", s).upper())
+    want = {}
+    for (store, norm), g in pdf.groupby(["store", "norm"]):
+        spellings = sorted(set(g.sku))
+        if len(spellings) >= 2:
+            want[(store, norm)] = (len(spellings), spellings, len(g))
+    assert got == want
+
+
+def test_title_variants_match_brute_force(lines):
+    import unicodedata
+    got = {(r.store, r.sku): (r.titles, r.titles_nfc, list(r.product_titles), r.lines)
+           for r in analytics.sku_title_variants(lines).collect()}
+    pdf = lines.filter("sku != ''").select("store", "sku", "product_title").toPandas()
+    want = {}
+    for (store, sku), g in pdf.groupby(["store", "sku"]):
+        titles = sorted(set(g.product_title))
+        if len(titles) >= 2:
+            nfc = len({unicodedata.normalize("NFC", t) for t in titles})
+            want[(store, sku)] = (len(titles), nfc, titles, len(g))
+    assert got == want and want
