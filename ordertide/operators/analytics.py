@@ -364,6 +364,22 @@ def sku_title_variants(line_audit: DataFrame) -> DataFrame:
         product_titles array<string>, lines bigint""")
 
 
+def sku_rename_timeline(line_audit: DataFrame) -> DataFrame:
+    """For each SKU sold under several product titles, the first and last week of each title.
+
+    Lines are first reduced to one row per store, SKU and title by a partially
+    aggregated group-by; the per-SKU title count then runs over those few rows,
+    so a SKU with many lines never gathers its lines in one task.
+    """
+    per_title = _named_skus(line_audit).groupBy("store", "sku", "product_title").agg(
+        F.min("week").alias("first_week"), F.max("week").alias("last_week"),
+        F.count(F.lit(1)).alias("lines"))
+    titles = F.count(F.lit(1)).over(Window.partitionBy("store", "sku"))
+    out = per_title.withColumn("titles", titles).filter(F.col("titles") >= 2)
+    return conform(out, """store string, sku string, product_title string, titles bigint,
+        first_week date, last_week date, lines bigint""")
+
+
 def reporting_window_filter(current_docs: DataFrame, configs: DataFrame) -> DataFrame:
     """Every current document placed before, inside or after its store's window."""
     j = current_docs.join(broadcast_if_small(store_windows(configs)), "store")

@@ -282,6 +282,15 @@ SELECT store, sku, min(week) AS first_week, max(week) AS last_week,
 FROM ({LINE_AUDIT_SQL}) la WHERE sku <> '' GROUP BY store, sku
 """
 
+SKU_RENAME_TIMELINE_SQL = f"""
+SELECT store, sku, product_title, count(*) OVER (PARTITION BY store, sku) AS titles,
+  first_week, last_week, lines
+FROM (SELECT store, sku, product_title, min(week) AS first_week, max(week) AS last_week,
+        CAST(count(*) AS BIGINT) AS lines
+      FROM ({LINE_AUDIT_SQL}) la WHERE sku <> '' GROUP BY store, sku, product_title) t
+QUALIFY count(*) OVER (PARTITION BY store, sku) >= 2
+"""
+
 REFERENCE_SQL.update({
     "monthly_summary": MONTHLY_SUMMARY_SQL,
     "daily_order_summary": DAILY_ORDER_SUMMARY_SQL,
@@ -293,4 +302,5 @@ REFERENCE_SQL.update({
     "order_total_consistency": ORDER_TOTAL_CONSISTENCY_SQL,
     "over_refunded_lines": OVER_REFUNDED_LINES_SQL,
     "sku_first_last_week": SKU_FIRST_LAST_WEEK_SQL,
+    "sku_rename_timeline": SKU_RENAME_TIMELINE_SQL,
 })

@@ -209,6 +209,11 @@ def sku_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.sku_title_variants(line_audit(spark, data_dir))
 
 
+def sku_rename_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last week each product title of a multi-title SKU was sold."""
+    return analytics.sku_rename_timeline(line_audit(spark, data_dir))
+
+
 def reporting_window_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current document placed before, inside or after its store's window."""
     return analytics.reporting_window_filter(_current_docs(spark, data_dir), tables.store_configs(spark, data_dir))

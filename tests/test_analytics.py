@@ -176,3 +176,16 @@ def test_title_variants_match_brute_force(lines):
             nfc = len({unicodedata.normalize("NFC", t) for t in titles})
             want[(store, sku)] = (len(titles), nfc, titles, len(g))
     assert got == want and want
+
+
+def test_rename_timeline_matches_brute_force(lines):
+    got = {(r.store, r.sku, r.product_title): (r.titles, r.first_week, r.last_week, r.lines)
+           for r in analytics.sku_rename_timeline(lines).collect()}
+    pdf = lines.filter("sku != ''").select("store", "sku", "product_title", "week").toPandas()
+    want = {}
+    for (store, sku), g in pdf.groupby(["store", "sku"]):
+        titles = g.groupby("product_title")
+        if titles.ngroups >= 2:
+            for title, t in titles:
+                want[(store, sku, title)] = (titles.ngroups, t.week.min(), t.week.max(), len(t))
+    assert got == want and want
