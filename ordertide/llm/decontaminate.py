@@ -17,7 +17,7 @@ from ordertide.llm.common import ascii_lower, table
 # ASCII letters and digits and everything beyond ASCII belong to words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WINDOW = 10
-# A set of more windows than this is joined by a shuffle instead of a broadcast; the result is the same.
+# Windows broadcast at once; a larger benchmark takes several passes.
 BROADCAST_WINDOWS = 1_000_000
 
 
@@ -36,16 +36,16 @@ def _folded(text: Column) -> Column:
 
 
 def _windows(items: DataFrame, width: int) -> DataFrame:
-    """One row per run of ``width`` words with its ``start`` and ``hash``; needs ``text``."""
-    split = items.withColumn("folded", words(_folded(F.col("text"))))
-    each = split.select("*", F.posexplode("folded").alias("start", "first")).where(F.col("start") <= F.size("folded") - width)
+    """One row per run of ``width`` words of ``text``, with its ``start`` and ``hash``, and all words as ``written``."""
+    split = items.withColumns({"folded": words(_folded(F.col("text"))), "written": words(F.col("text"))})
+    each = split.select("*", F.posexplode_outer("folded").alias("start", "first")).where(F.col("start") <= F.size("folded") - width)
     rest = [F.get("folded", F.col("start") + k) for k in range(1, width)]
-    return each.withColumn("hash", F.xxhash64("first", *rest)).drop("first", "folded")
+    return each.select(*[c for c in items.columns if c != "text"], "start", "written", F.xxhash64("first", *rest).alias("hash"))
 
 
 def _gram(width: int) -> Column:
-    """The window's words, with A-Z lower-cased."""
-    return F.transform(F.slice(words(F.col("text")), F.col("start") + 1, width), ascii_lower)
+    """The words of a window, with A-Z lower-cased."""
+    return ascii_lower(F.concat_ws(" ", *[F.get("written", F.col("start") + k) for k in range(width)]))
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -57,7 +57,8 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     every = [_windows(items.where(F.col("width") == n), n).select("item_id", "width", "hash", _gram(n).alias("gram"))
              for n in range(1, window + 1)]
     return reduce(DataFrame.unionAll, every).groupBy("width", "hash", "gram").agg(
-        F.collect_set("item_id").alias("items")).groupBy("width", "hash").agg(F.collect_list(F.struct("gram", "items")).alias("windows"))
+        F.collect_set("item_id").alias("items")).groupBy("width", "hash").agg(
+        F.map_from_entries(F.collect_list(F.struct("gram", "items"))).alias("windows"))
 
 
 def contamination_hits(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -69,15 +70,15 @@ def contamination_hits(documents: DataFrame, benchmark: DataFrame, window: int =
     sizes = {r["width"]: r["n"] for r in grams.groupBy("width").agg(F.count("*").alias("n")).collect()}
     found = []
     for width in sorted(sizes) or [window]:
-        listed = grams.where(F.col("width") == width).select("hash", "windows")
-        if sizes.get(width, 0) <= BROADCAST_WINDOWS:
-            listed = F.broadcast(listed)
-        equal = F.filter("windows", lambda w: w["gram"] == _gram(width))  # after the join by hash
-        hits = (_windows(documents.select("doc_key", "text"), width).join(listed, "hash").where(F.size(equal) > 0)
-                .withColumn("items", F.flatten(equal["items"])))
-        found.append(hits.select("doc_key", F.sequence("start", F.col("start") + (width - 1)).alias("at"), "items"))
-    return reduce(DataFrame.unionAll, found).groupBy("doc_key").agg(F.array_distinct(F.flatten(F.collect_set("at"))).alias("hit"),
-                                        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
+        parts = -(-sizes.get(width, 1) // BROADCAST_WINDOWS)
+        for part in range(parts):
+            listed = grams.where((F.col("width") == width) & (F.pmod("hash", F.lit(parts)) == part)).select("hash", "windows")
+            # Windows expand, meet the hash set and are confirmed within one compiled stage, so no row ever carries the text.
+            hits = (_windows(documents.select("doc_key", "text"), width).join(F.broadcast(listed), "hash")
+                    .withColumn("items", F.try_element_at("windows", _gram(width))).where("items is not null"))
+            found.append(hits.select("doc_key", F.sequence("start", F.col("start") + (width - 1)).alias("at"), "items"))
+    return reduce(DataFrame.unionAll, found).groupBy("doc_key").agg(
+        F.array_distinct(F.flatten(F.collect_set("at"))).alias("hit"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
 
 
 def _keyed(documents: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm.common import extended, on_workers, small_batches, table
+from ordertide.llm.pieces import per_text
 from ordertide.llm.word_hash import mixed, word_hashes
 
 WORDS = 1 << 18
@@ -145,8 +146,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
     layout = np.array(sample["layout"].to_pylist())
     edges = np.quantile(layout, np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T
     words = _word_rows([np.array(w, np.int32) for w in sample["words"].to_pylist()])
+    often = np.bincount(words.features, minlength=WORDS) >= 5  # a rare word would only mark its own document
+    words = Rows(words.features[often[words.features]], per_text(often[words.features], words.counts))
     metadata = _metadata_rows(sample["source"].to_pylist(), sample["lang"].to_pylist(), layout, edges)
-    often = np.bincount(words.features, minlength=WORDS) >= 5
     sizes, views = (WORDS, 2 * NAMES + len(edges) * BINS), (words, metadata)
 
     labelled, other = np.flatnonzero(~np.isnan(label)), np.flatnonzero(np.isnan(label))
@@ -157,7 +159,6 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
         for view, size, target in zip(views, sizes, own):
             at = np.flatnonzero(~np.isnan(target))
             weights.append(fit_logistic(view.take(at), target[at], size, 1e-4))
-        weights[0][:-1] *= often
         if round_ == ROUNDS or not len(other):
             break
         for i, (view, weight) in enumerate(zip(views, weights)):
