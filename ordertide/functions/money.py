@@ -44,10 +44,10 @@ def money_state(c: Column | str) -> Column:
     """``missing`` (null or blank), ``unparsable`` or ``parsed`` for a money text.
 
     Any finite decimal number counts as parsed, also one too large for the
-    report type, so the check uses a wide decimal.
+    report type, so the text's form decides.
     """
     return (F.when(_col(c).isNull() | (trimmed(c) == ""), F.lit("missing"))
-            .when(_col(c).try_cast("decimal(38,10)").isNull(), F.lit("unparsable"))
+            .when(~trimmed(c).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), F.lit("unparsable"))
             .otherwise(F.lit("parsed")))
 
 
@@ -57,5 +57,5 @@ def parse_quantity(c: Column | str) -> Column:
     Text that is not a number also reads as 0, so one malformed line cannot
     stop a whole report.
     """
-    as_dec = _col(c).try_cast("decimal(38,6)")
+    as_dec = _col(c).try_cast("decimal(38,18)")
     return F.coalesce(as_dec.try_cast("bigint"), F.lit(0).cast("bigint"))

@@ -25,6 +25,8 @@ def parse_instant(c: Column | str) -> Column:
     Returns null when the text is missing or unreadable.
     """
     text = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    text = F.regexp_replace(text, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})$", "$1T00:00:00")
+    text = F.regexp_replace(text, r"^([0-9-]{10}[T ][0-9]{2}:[0-9]{2})(?!:)", "$1:00")
     with_zone = F.when(text.rlike(_OFFSET), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), with_zone.try_cast("timestamp"))
 

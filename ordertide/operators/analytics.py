@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordertide.functions.timefmt import parse_instant, utc_wall_clock, week_start
-from ordertide.operators.common import broadcast_if_small, conform, count_true, join_null_safe
+from ordertide.operators.common import conform, count_true, join_null_safe
 from ordertide.operators.documents import store_windows, window_position
 from ordertide.operators.reports import weekly_measures
 
@@ -323,7 +323,7 @@ def over_refunded_lines(line_audit: DataFrame) -> DataFrame:
 
 def currency_anomalies(order_audit: DataFrame, configs: DataFrame) -> DataFrame:
     """Orders whose currency is missing or differs (as exact text) from the store's currency."""
-    cfg = broadcast_if_small(configs.select("store", F.col("currency").alias("configured_currency")))
+    cfg = configs.select("store", F.col("currency").alias("configured_currency"))
     j = order_audit.join(cfg, "store")
     odd = j.filter(F.col("currency").isNull() | (F.col("currency") != F.col("configured_currency")))
     agg = odd.groupBy("store", "currency", "configured_currency").agg(
@@ -382,7 +382,7 @@ def sku_rename_timeline(line_audit: DataFrame) -> DataFrame:
 
 def reporting_window_filter(current_docs: DataFrame, configs: DataFrame) -> DataFrame:
     """Every current document placed before, inside or after its store's window."""
-    j = current_docs.join(broadcast_if_small(store_windows(configs)), "store")
+    j = current_docs.join(store_windows(configs), "store")
     j = j.withColumn("created_utc", parse_instant("created_at")).withColumn("position", window_position())
     return conform(j, """store string, name string, created_utc timestamp, window_start_utc timestamp,
         window_end_utc timestamp, position string""")

@@ -7,24 +7,12 @@ from pyspark.sql import functions as F
 
 from ordertide.schema import ddl_fields
 
-# Largest dimension table (rows) joined by broadcast; beyond it a shuffle join is used.
-BROADCAST_MAX_ROWS = 100_000
-
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:
     """Select the published columns, in order, cast to their published types."""
     return df.select(*[F.col(name).cast(typ).alias(name) for name, typ in ddl_fields(ddl)])
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a dimension table for broadcast only after checking that it is small.
-
-    Counting a configuration table is one cheap job; when it is larger than
-    ``max_rows`` the table is joined with an ordinary shuffle join instead.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join on ``keys`` treating null as an ordinary value.
 

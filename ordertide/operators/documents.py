@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.timefmt import local_instant, parse_instant
-from ordertide.operators.common import broadcast_if_small
 
 
 def current_versions(docs: DataFrame, keys: tuple[str, ...] = ("store", "name")) -> DataFrame:
@@ -49,7 +48,7 @@ def attach_store_windows(docs: DataFrame, configs: DataFrame) -> DataFrame:
 
     The configuration has one row per store, so it is broadcast after a size check.
     """
-    return docs.join(broadcast_if_small(store_windows(configs)), "store", "inner")
+    return docs.join(store_windows(configs), "store", "inner")
 
 
 def with_created_instant(docs: DataFrame) -> DataFrame:

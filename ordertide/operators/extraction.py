@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordertide.checkpoint import reliable_checkpoint
 from ordertide.functions.timefmt import parse_instant
-from ordertide.operators.common import broadcast_if_small, conform
+from ordertide.operators.common import conform
 from ordertide.operators.documents import current_versions, store_windows
 from ordertide.sources.pages import orders_in_body
 
@@ -33,7 +33,7 @@ def latest_attempts(slices: DataFrame) -> DataFrame:
 
 def extract_resume_plan(slices: DataFrame) -> DataFrame:
     """Slices of each store's latest sync whose latest attempt is not ``done``."""
-    latest_sync = broadcast_if_small(slices.groupBy("store").agg(F.max("sync_id").alias("sync_id")))
+    latest_sync = slices.groupBy("store").agg(F.max("sync_id").alias("sync_id"))
     s = latest_attempts(slices.join(latest_sync, ["store", "sync_id"], "left_semi"))
     todo = s.filter(F.col("last")["status"] != "done")
     out = todo.select("store", "sync_id", "slice_no", F.col("last")["slice_start"].alias("slice_start"),
@@ -174,8 +174,9 @@ def page_chain_walk(pages: DataFrame, checkpoint_every: int = 4) -> DataFrame:
         next_link(F.col("link_header")).alias("next_url"), orders_in_body("body").alias("orders_in_body"))
     w = Window.partitionBy("store", "sync_id", "request_url").orderBy(F.desc("attempt"), F.desc("page_id"))
     index = (ok.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") == 1)
-             .select("store", "sync_id", F.col("request_url").alias("want"), F.col("page_id").alias("n_page"),
+             .select(F.col("store").alias("n_store"), F.col("sync_id").alias("n_sync"), F.col("request_url").alias("want"), F.col("page_id").alias("n_page"),
                      F.col("next_url").alias("n_next"), F.col("orders_in_body").alias("n_orders")))
+    index = reliable_checkpoint(index)  # narrow, and read in every step
     state = ok.filter(F.col("request_url").contains("created_at_min=")).select(
         "store", "sync_id", F.col("page_id").alias("first_page_id"), F.lit(1).alias("pages"),
         F.col("orders_in_body").alias("orders"), F.col("page_id").alias("last_page_id"),
@@ -188,8 +189,8 @@ def page_chain_walk(pages: DataFrame, checkpoint_every: int = 4) -> DataFrame:
                    .when(F.array_contains(F.col("visited"), F.col("next_url")), F.lit("cycle")))
         state = state.withColumn("ends", F.when(open_, closing).otherwise(F.col("ends")))
         done, active = state.filter(F.col("ends").isNotNull()), state.filter(F.col("ends").isNull())
-        j = active.join(index, (active["store"] == index["store"]) & (active["sync_id"] == index["sync_id"])
-                        & (active["next_url"] == index["want"]), "left").drop(index["store"]).drop(index["sync_id"])
+        j = active.join(index, (F.col("store") == F.col("n_store")) & (F.col("sync_id") == F.col("n_sync"))
+                        & (F.col("next_url") == F.col("want")), "left")
         found = F.col("n_page").isNotNull()
         advanced = j.select(
             "store", "sync_id", "first_page_id",
@@ -248,8 +249,8 @@ def extract_slice_plan(landed: DataFrame, configs: DataFrame, max_orders: int =
     recomputes the ones before it and the plan stays small.
     """
     orders = current_versions(landed.select("store", "name", "sync_id", "created_at")).dropDuplicates(["store", "name"])
-    win = broadcast_if_small(store_windows(configs).select(
-        "store", F.unix_micros("window_start_utc").alias("lo"), F.unix_micros("window_end_excl").alias("hi")))
+    win = store_windows(configs).select(
+        "store", F.unix_micros("window_start_utc").alias("lo"), F.unix_micros("window_end_excl").alias("hi"))
     active = (orders.join(win, "store").withColumn("t", F.unix_micros(parse_instant("created_at")))
               .filter((F.col("t") >= F.col("lo")) & (F.col("t") < F.col("hi"))).select("store", "t", "lo", "hi"))
     counts = active.groupBy("store", "lo", "hi").agg(F.count(F.lit(1)).alias("orders"))

@@ -15,7 +15,7 @@ from ordertide.functions.money import money_state, parse_money, parse_quantity,
 from ordertide.functions.refunds import (is_successful_refund, refund_lines, refunded_units_for,
                                          transactions)
 from ordertide.functions.timefmt import parse_instant
-from ordertide.operators.common import broadcast_if_small, conform
+from ordertide.operators.common import conform
 from ordertide.operators.documents import store_windows, window_position
 from ordertide.operators.facts import ORDER_MONEY
 
@@ -145,7 +145,7 @@ def order_document_validation(current_docs: DataFrame, configs: DataFrame) -> Da
     identical copies count once.
     """
     docs = current_docs.dropDuplicates(["store", "name", "sync_id"])
-    j = docs.join(broadcast_if_small(store_windows(configs)), "store", "left")
+    j = docs.join(store_windows(configs), "store", "left")
     j = j.withColumn("created_utc", parse_instant("created_at"))
     out = j.select("store", "name", F.col("id").alias("order_id"), "sync_id",
                    document_issues().alias("issues"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.refunds import refund_amount
 from ordertide.functions.timefmt import parse_instant
-from ordertide.operators.common import broadcast_if_small, conform
+from ordertide.operators.common import conform
 from ordertide.schema import DOCUMENT_COLUMNS
 
 
@@ -139,7 +139,7 @@ def late_landed_orders(shop_orders: DataFrame, slices: DataFrame) -> DataFrame:
     fetched = (shop_orders.groupBy("store", "name", "sync_id").agg(F.min("fetched_at").alias("first_fetched_at"))
                .withColumnRenamed("sync_id", "first_sync_id"))
     first = first.join(fetched, ["store", "name", "first_sync_id"])
-    syncs = broadcast_if_small(sync_starts(slices).withColumnRenamed("sync_id", "cand_sync_id"))
+    syncs = sync_starts(slices).withColumnRenamed("sync_id", "cand_sync_id")
     cand = first.join(syncs, (first["store"] == syncs["store"]) & (syncs["sync_start"] > first["created_utc"]),
                       "left").drop(syncs["store"])
     exp = cand.groupBy("store", "name", "first_sync_id", "created_utc", "first_fetched_at").agg(
@@ -157,12 +157,12 @@ def order_number_gaps(names: DataFrame, bucket_size: int = 1 << 16) -> DataFrame
     Numbers are cut into buckets of ``bucket_size``: gaps inside a bucket come
     from a window over that bucket only, and gaps across buckets from a
     window over per-bucket minima and maxima, so no task ever holds all of a
-    store's numbers.
+    store's numbers. A name of more digits than 64 bits hold is no order
+    number; it neither fills nor opens a gap.
     """
     nums = (names.filter(F.col("name").rlike("^#[0-9]+$"))
-            .select("store", F.substring("name", 2, 1 << 20).cast("decimal(38,0)").alias("n"))
-            .filter(F.col("n") <= F.lit(2 ** 63 - 1)).select("store", F.col("n").cast("bigint").alias("n"))
-            .distinct()
+            .select("store", F.regexp_replace("name", "^#", "").try_cast("bigint").alias("n"))
+            .filter(F.col("n").isNotNull()).distinct()
             .withColumn("bucket", F.floor(F.col("n") / F.lit(bucket_size))))
     w_in = Window.partitionBy("store", "bucket").orderBy("n")
     inner = nums.withColumn("prev", F.lag("n").over(w_in)).filter(F.col("n") > F.col("prev") + 1)

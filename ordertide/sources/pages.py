@@ -17,9 +17,15 @@ from ordertide.schema import DOCUMENT, DOCUMENT_COLUMNS
 PAGE_BODY = T.StructType([T.StructField("orders", T.ArrayType(DOCUMENT))])
 
 
+def is_json(text: Column) -> Column:
+    """Whether the text is one JSON value with nothing behind it and no single quotes around names or strings."""
+    return (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & F.try_parse_json(text).isNotNull()
+
+
 def parsed_body(body: Column | str = "body") -> Column:
-    """The body as ``struct<orders: array<document>>``; null orders when it is not decodable."""
-    return F.from_json(F.col(body) if isinstance(body, str) else body, PAGE_BODY)
+    """The body as ``struct<orders: array<document>>``; null when it is not exactly one JSON value."""
+    text = F.col(body) if isinstance(body, str) else body
+    return F.when(is_json(text), F.from_json(text, PAGE_BODY))
 
 
 def undecodable_reason(body: Column, parsed: Column) -> Column:
@@ -32,7 +38,7 @@ def undecodable_reason(body: Column, parsed: Column) -> Column:
     keys = F.json_object_keys(body)
     orders_len = F.json_array_length(F.get_json_object(body, "$.orders"))
     return (F.when(parsed["orders"].isNotNull(), F.lit(None).cast("string"))
-            .when(whole.isNull(), F.lit("invalid_json"))
+            .when(whole.isNull() | ~F.coalesce(is_json(body), F.lit(False)), F.lit("invalid_json"))
             .when(keys.isNull(), F.lit("not_object"))
             .when(F.array_contains(keys, "orders") & orders_len.isNull(), F.lit("orders_not_array")))
 
@@ -93,7 +99,8 @@ def orders_in_body(body: Column | str = "body") -> Column:
 
     Elements are read as raw JSON text, so counting does not decode documents.
     """
-    arr = F.from_json(F.col(body) if isinstance(body, str) else body, _ORDERS_AS_TEXT)["orders"]
+    text = F.col(body) if isinstance(body, str) else body
+    arr = F.when(is_json(text), F.from_json(text, _ORDERS_AS_TEXT))["orders"]
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("bigint")
 
 

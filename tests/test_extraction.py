@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordertide.operators import extraction
 from ordertide.sources import tables
-from ordertide.sources.api import next_page_url, retry_after_seconds
+from ordertide.sources.api import links, retry_after_seconds
 
 
 @pytest.fixture(scope="module")
@@ -117,7 +117,7 @@ def test_chain_walk_matches_python_walk(pages):
     for start in ok[ok.request_url.str.contains("created_at_min=")].itertuples():
         cur, visited, n, orders = start, {start.request_url}, 1, _orders_in(start.body)
         while True:
-            nxt = next_page_url(cur.link_header)
+            nxt = links(cur.link_header).get("next")
             if nxt is None:
                 ends, missing = "complete", None
                 break
