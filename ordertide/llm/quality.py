@@ -1,7 +1,7 @@
 """Document quality by co-training two classifiers on separate views.
 
-One classifier sees which words a text holds, the other its metadata: source,
-language, size and layout. Both learn from the labelled documents; in each round
+One classifier sees which words and beginnings of words a text holds, the other
+its metadata: source, language, size and layout. Both learn from the labelled documents; in each round
 every classifier hands its most confident judgements of unlabelled documents to
 the other as labels. Labelled documents that neither has seen then calibrate
 the two views against each other, and the combination scores every document.
@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 
 from ordertide.llm.common import extended, on_workers, small_batches, table
 from ordertide.llm.pieces import per_text
-from ordertide.llm.word_hash import mixed, word_hashes
+from ordertide.llm.word_hash import BYTE_HASHES, mixed, runs, word_hashes
 
-WORDS = 1 << 18
+WORD_BITS = 20
+WORDS = 1 << WORD_BITS
+BEGINNINGS = (5, 6, 7, 8)  # bytes; inflected and compound words share them
+TELLING = 10.0  # least chi-squared statistic between a word and the label
 LABELLED, UNLABELLED = 8000, 4000  # documents that the model is fitted on, at most
 ROUNDS = 3
-CONFIDENT = 0.97
-SHARE = 0.1  # of the unlabelled documents that a classifier may label in a round
+CONFIDENT = 0.97  # share of right judgements on held-out labels from which a score counts as confident
+SHARE = 0.1  # of the unlabelled documents that a classifier may label in a round, in the labels' proportions
 NAMES = 64  # hash buckets for each of source and language
 BINS = 10
 
@@ -34,8 +37,16 @@ _KINDS = [np.array([f(chr(c)) if c < 128 else False for c in range(256)]) for f
 
 
 def _distinct_words(texts: list[str]) -> list[np.ndarray]:
+    """Distinct hashes of each text's words and of their first few bytes."""
     plain = [t.lower().encode().translate(_WORDS_ONLY) for t in texts]
-    return [np.unique(w >> np.uint64(46)).astype(np.int32) for w in word_hashes(plain)]
+    found = []
+    for text, words in zip(plain, word_hashes(plain)):
+        data = np.frombuffer(b" " + text + b" ", np.uint8)
+        space = data <= 32
+        starts, ends = np.flatnonzero(space[:-1] & ~space[1:]), np.flatnonzero(~space[:-1] & space[1:])
+        parts = [runs(BYTE_HASHES[data], n + 1)[starts[ends - starts >= n]] + np.uint64(n) for n in BEGINNINGS]
+        found.append(np.unique(mixed(np.concatenate([words, *parts])) >> np.uint64(64 - WORD_BITS)).astype(np.int32))
+    return found
 
 
 def _layout(texts: list[str]) -> np.ndarray:
@@ -90,6 +101,28 @@ def fit_logistic(rows: Rows, good: np.ndarray, size: int, penalty: float, steps:
     return weights
 
 
+def _both_views(words: Rows, metadata: Rows, word_weights: np.ndarray, metadata_weights: np.ndarray) -> np.ndarray:
+    """Each view's score, the worse of the two, since either fault spoils a document, and a constant."""
+    a, b = (np.clip(rows.sums(w) + w[-1], -12, 12) for rows, w in ((words, word_weights), (metadata, metadata_weights)))
+    return np.column_stack([a, b, np.minimum(a, b), np.ones(len(a))])
+
+
+def telling(rows: Rows, good: np.ndarray, size: int) -> np.ndarray:
+    """Which features are in five rows or more and depend on the label."""
+    n, bad = np.bincount(rows.features, minlength=size), np.bincount(rows.features, np.repeat(1 - good, rows.counts), size)
+    share = 1 - good.mean()
+    spread = n * share * (1 - share) * (1 - n / len(good))
+    return (n >= 5) & ((bad - n * share) ** 2 >= TELLING * np.maximum(spread, 1e-9))
+
+
+def confident_from(scores: np.ndarray, right: np.ndarray) -> float:
+    """The least score from which ``CONFIDENT`` of the checked judgements, and 20 at least, are right."""
+    order = np.argsort(-scores, kind="stable")
+    hits = np.cumsum(right[order])
+    enough = np.flatnonzero((hits >= 20) & (hits >= CONFIDENT * np.arange(1, len(hits) + 1)))
+    return float(scores[order[enough[-1]]]) if len(enough) else np.inf
+
+
 @dataclass
 class QualityModel:
     """Both views' weights, the layout's bin edges, and how the views' scores combine."""
@@ -97,11 +130,10 @@ class QualityModel:
     words: np.ndarray = field(default_factory=lambda: np.zeros(WORDS + 1))
     metadata: np.ndarray = field(default_factory=lambda: np.zeros(1))
     edges: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
-    combine: np.ndarray = field(default_factory=lambda: np.array([0.0, 0.0, 1.0]))
+    combine: np.ndarray = field(default_factory=lambda: np.array([0.0, 0.0, 0.0, 1.0]))
 
     def score(self, words: Rows, metadata: Rows) -> np.ndarray:
-        views = [words.sums(self.words) + self.words[-1], metadata.sums(self.metadata) + self.metadata[-1]]
-        return _probability(self.combine[0] * views[0] + self.combine[1] * views[1] + self.combine[2])
+        return _probability(_both_views(words, metadata, self.words, self.metadata) @ self.combine)
 
 
 def _metadata_rows(sources: list, langs: list, layout: np.ndarray, edges: np.ndarray) -> Rows:
@@ -134,7 +166,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
     def describe(batches):
         for batch in small_batches(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "good", "source", "lang")), pa.array([w.tolist() for w in _distinct_words(texts)], pa.list_(pa.int32())),
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "good", "source", "lang")), pa.array(_distinct_words(texts), pa.list_(pa.int32())),
                                               pa.array(_layout(texts).tolist(), pa.list_(pa.float64()))], ["doc_id", "good", "source", "lang", "words", "layout"])
 
     rows = documents.withColumn("doc_id", F.col("doc_id").cast("long")).join(F.broadcast(chosen), "doc_id").select("doc_id", "good", "source", "lang", "text")
@@ -145,38 +177,43 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
         return QualityModel()
     layout = np.array(sample["layout"].to_pylist())
     edges = np.quantile(layout, np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T
-    words = _word_rows([np.array(w, np.int32) for w in sample["words"].to_pylist()])
-    often = np.bincount(words.features, minlength=WORDS) >= 5  # a rare word would only mark its own document
-    words = Rows(words.features[often[words.features]], per_text(often[words.features], words.counts))
     metadata = _metadata_rows(sample["source"].to_pylist(), sample["lang"].to_pylist(), layout, edges)
-    sizes, views = (WORDS, 2 * NAMES + len(edges) * BINS), (words, metadata)
-
     labelled, other = np.flatnonzero(~np.isnan(label)), np.flatnonzero(np.isnan(label))
     held = mixed(sample["doc_id"].to_numpy().view(np.uint64))[labelled] % np.uint64(4) == 0
-    own = [np.where(np.isin(np.arange(len(label)), labelled[~held]), label, np.nan) for _ in views]
+    known = labelled[~held]
+    lists = sample["words"].combine_chunks()
+    words = Rows(lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64))
+    kept = telling(words.take(known), label[known], WORDS)
+    present = kept[words.features]
+    words = Rows((np.cumsum(kept) - 1)[words.features[present]], per_text(present, words.counts))
+    sizes, views = (int(kept.sum()), 2 * NAMES + len(edges) * BINS), (words, metadata)
+
+    own = [np.where(np.isin(np.arange(len(label)), known), label, np.nan) for _ in views]
     for round_ in range(ROUNDS + 1):
         weights = []
         for view, size, target in zip(views, sizes, own):
             at = np.flatnonzero(~np.isnan(target))
-            weights.append(fit_logistic(view.take(at), target[at], size, 1e-4))
+            weights.append(fit_logistic(view.take(at), target[at], size, 1e-3))
         if round_ == ROUNDS or not len(other):
             break
         for i, (view, weight) in enumerate(zip(views, weights)):
-            sure = _probability(view.take(other).sums(weight) + weight[-1])
-            ranked = other[np.argsort(-np.abs(sure - 0.5))][:int(SHARE * len(other)) + 1]
-            judged = dict(zip(other, sure))
-            for row in ranked:
-                if max(judged[row], 1 - judged[row]) >= CONFIDENT and np.isnan(own[1 - i][row]):
-                    own[1 - i][row] = float(judged[row] > 0.5)
+            score = view.take(other).sums(weight) + weight[-1]
+            checked = view.take(labelled[held]).sums(weight) + weight[-1]
+            for verdict, sign in ((1.0, 1), (0.0, -1)):
+                sure = sign * score >= confident_from(sign * checked, label[labelled[held]] == verdict)
+                ranked = np.flatnonzero(sure & np.isnan(own[1 - i][other]))
+                ranked = ranked[np.argsort(-sign * score[ranked], kind="stable")][:int(SHARE * len(other) * (label[known] == verdict).mean()) + 1]
+                own[1 - i][other[ranked]] = verdict
     unseen = labelled[held] if len(set(label[labelled[held]])) == 2 else labelled
-    scores = np.stack([np.clip(view.take(unseen).sums(w) + w[-1], -12, 12) for view, w in zip(views, weights)], 1)
-    combine = np.array([1.0, 0.5, 0.0])
-    for _ in range(50):  # Newton's steps for the three numbers that combine the views
-        x = np.column_stack([scores, np.ones(len(scores))])
+    x = _both_views(*(view.take(unseen) for view in views), *weights)
+    combine = np.array([0.5, 0.5, 0.5, 0.0])
+    for _ in range(50):  # Newton's steps for the numbers that combine the views
         p = _probability(x @ combine)
-        slope, bend = x.T @ (p - label[unseen]) + 0.1 * combine, (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3)
+        slope, bend = x.T @ (p - label[unseen]) + 0.1 * combine, (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(x.shape[1])
         combine = combine - np.clip(np.linalg.solve(bend, slope), -1, 1)
-    return QualityModel(*weights, edges, combine)
+    every = np.zeros(WORDS + 1)
+    every[np.append(np.flatnonzero(kept), WORDS)] = weights[0]
+    return QualityModel(every, weights[1], edges, combine)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
@@ -194,7 +231,7 @@ def score_quality(documents: DataFrame, model: QualityModel, least: float = 0.5)
         model = shared.value
         for batch in small_batches(batches, most=8 << 20):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            found = np.full(len(texts), float(_probability(model.combine[2])))
+            found = np.full(len(texts), float(_probability(model.combine[-1])))
             if len(model.edges) and texts:
                 words = _distinct_words(texts)
                 found = model.score(_word_rows(words), _metadata_rows(batch.column("source").to_pylist(), batch.column("lang").to_pylist(), _layout(texts), model.edges))

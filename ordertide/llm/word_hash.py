@@ -20,9 +20,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_FOLDED = _BYTES.copy()
-_FOLDED[65:91] = _BYTES[97:123]
+BYTE_HASHES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_FOLDED = BYTE_HASHES.copy()
+_FOLDED[65:91] = BYTE_HASHES[97:123]
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -49,7 +49,7 @@ def word_hashes(texts: list[str | bytes | None], lower: bool = False) -> Iterato
         space = _SPACE[data]
         starts = np.flatnonzero(~space & np.concatenate([[True], space[:-1]]))
         ends = np.flatnonzero(space & np.concatenate([[False], ~space[:-1]]))
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((_FOLDED if lower else _BYTES)[data] * _powers(_BASE, len(data))[:-1], dtype=np.uint64)])
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((_FOLDED if lower else BYTE_HASHES)[data] * _powers(_BASE, len(data))[:-1], dtype=np.uint64)])
         words = mixed((total[ends] - total[starts]) * _powers(_INVERSE, len(data))[starts])
         bounds = np.searchsorted(starts, np.cumsum([0, *(len(p) + 1 for p in parts)]))
         return (words[a:b] for a, b in zip(bounds[:-1], bounds[1:]))
