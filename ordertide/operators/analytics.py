@@ -334,8 +334,12 @@ def currency_anomalies(order_audit: DataFrame, configs: DataFrame) -> DataFrame:
 
 
 def sku_spelling_variants(line_audit: DataFrame) -> DataFrame:
-    """SKU codes that differ only in case or surrounding white space."""
-    norm = F.upper(F.regexp_replace(F.col("sku"), r"^\s+|\s+$", ""))
+    """SKU codes that differ only in case or surrounding white space.
+
+    Letters whose upper case is more than one character, such as ß, stay as they are.
+    """
+    letters = F.split(F.regexp_replace(F.col("sku"), r"(?U)^\s+|\s+$", ""), "")
+    norm = F.array_join(F.transform(letters, lambda c: F.when(F.length(F.upper(c)) == 1, F.upper(c)).otherwise(c)), "")
     agg = _named_skus(line_audit).withColumn("sku_norm", norm).groupBy("store", "sku_norm").agg(
         F.array_sort(F.collect_set("sku")).alias("sku_list"), F.count(F.lit(1)).alias("lines"),
         F.sum("estimated_net_line_sales").alias("estimated_net_line_sales"))

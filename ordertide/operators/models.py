@@ -31,7 +31,10 @@ def order_features(order_audit: DataFrame, line_audit: DataFrame) -> DataFrame:
     """
     lines = line_audit.groupBy("store", "order_name", "week").agg(
         F.count(F.lit(1)).alias("line_count"), F.count_distinct("sku").alias("distinct_skus"))
-    o = order_audit.join(lines, ["store", "order_name", "week"], "left")
+    # An order that is in the table several times has each of its lines as often.
+    copies = order_audit.groupBy("store", "order_name", "week").agg(F.count(F.lit(1)).alias("copies"))
+    lines = lines.join(copies, ["store", "order_name", "week"]).withColumn("line_count", F.col("line_count") / F.col("copies"))
+    o = order_audit.join(lines.drop("copies"), ["store", "order_name", "week"], "left")
     local = F.to_timestamp_ntz(F.col("created_at_paris"))
     gross = F.col("gross_total").cast("double")
     return o.select(
@@ -84,14 +87,16 @@ def weekly_sales_forecast(weekly_summary: DataFrame, horizon: int = 4) -> DataFr
 
     A least-squares trend over each series' weeks, with a band of 1.96
     residual standard deviations; series with fewer than two weeks repeat
-    their only value.
+    their only value. All series of a store start after the store's last week.
     """
     origin = F.lit("2024-12-30").cast("date")
     s = weekly_summary.select("store", "currency", "week", (F.datediff("week", origin) / 7).cast("double").alias("x"),
                               F.col("current_net_sales").cast("double").alias("y"))
     fit = s.groupBy("store", "currency").agg(
         F.count(F.lit(1)).alias("weeks"), F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"), F.avg("y").alias("mean_y"), F.max("week").alias("last_week"))
+        F.regr_intercept("y", "x").alias("intercept"), F.avg("y").alias("mean_y"))
+    last = s.groupBy("store").agg(F.max("week").alias("last_week"))
+    fit = join_null_safe(fit, last, ["store"], "inner")
     fit = fit.withColumn("slope", F.coalesce("slope", F.lit(0.0))).withColumn(
         "intercept", F.coalesce("intercept", F.col("mean_y")))
     resid = join_null_safe(s, fit, ["store", "currency"], "inner").select(

@@ -164,6 +164,14 @@ def test_spelling_variants_match_brute_force(lines):
     assert got == want
 
 
+def test_spelling_variants_map_letters_one_by_one(spark):
+    # Made-up codes; the fourth starts with a non-breaking space.
+    skus = ["stra\u00dfe", "Stra\u00dfe", "STRASSE", "\u00a0abc", "ABC"]
+    lines = spark.createDataFrame([("s", sku, 1) for sku in skus], "store string, sku string, estimated_net_line_sales int")
+    got = {r.sku_norm: r.spellings for r in analytics.sku_spelling_variants(lines).collect()}
+    assert got == {"STRA\u00dfE": 2, "ABC": 2}
+
+
 def test_title_variants_match_brute_force(lines):
     import unicodedata
     got = {(r.store, r.sku): (r.titles, r.titles_nfc, list(r.product_titles), r.lines)

@@ -53,3 +53,18 @@ def test_forecast_keeps_a_null_currency_series(spark):
     docs, cfg = golden.documents(spark), golden.configs(spark)
     out = models.weekly_sales_forecast(reports.weekly_summary(facts.order_audit(docs, cfg), sort=False))
     assert out.filter(F.col("currency").isNull()).count() == 4
+
+
+def test_forecast_starts_after_the_stores_last_week(spark):
+    # Made-up totals: sales in USD stopped four weeks before those in EUR.
+    rows = [("s", dt.date(2025, 1, 6) + dt.timedelta(weeks=k), c, 100) for c, n in (("EUR", 8), ("USD", 4)) for k in range(n)]
+    summary = spark.createDataFrame(rows, "store string, week date, currency string, current_net_sales int")
+    out = models.weekly_sales_forecast(summary, horizon=1).collect()
+    assert {(r.currency, r.week) for r in out} == {(c, dt.date(2025, 3, 3)) for c in ("EUR", "USD")}
+
+
+def test_repeated_orders_keep_their_line_count(spark):
+    once = _orders(5)
+    docs, cfg = golden.documents(spark, text=once + "\n" + once), golden.configs(spark)
+    features = models.order_features(facts.order_audit(docs, cfg), facts.line_audit(docs, cfg)).collect()
+    assert features and {r.line_count for r in features} == {1.0}
