@@ -27,6 +27,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """A folder for state and output that later sessions find again.
+
+    Spark gives every session its own folder inside ``spark.checkpoint.dir``;
+    this is the configured folder itself. Without that setting nothing outlives the session.
+    """
+    own = checkpoint_dir(spark)
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir") or own
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and return it with a fresh lineage."""
     checkpoint_dir(df.sparkSession)
