@@ -10,20 +10,19 @@ the tokens' bytes, whose size the vocabulary fixes.
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
+import zlib
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.common import on_workers, small_batches, stored, table
-from ordertide.llm.pieces import PATTERN, cut, per_text, spread
+from ordertide.llm.common import extended, on_workers, small_batches, table
+from ordertide.llm.pieces import PATTERN, cut, spread
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -41,8 +40,12 @@ def _numbers(data: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
-def word_blocks(documents: DataFrame) -> DataFrame:
-    """Blocks of documents: their ids, words per document, the distinct words, and each word's number in order."""
+def _blocks(documents: DataFrame, fill, schema: str) -> DataFrame:
+    """Cut documents into blocks; ``fill`` makes the columns behind ``block`` and ``mark`` from a block's rows,
+    distinct words (frequent ones first) and the number of each word in order.
+
+    ``mark`` tells whether two readings of the documents gave a block the same words.
+    """
     def blocks(batches):
         from pyspark import TaskContext
 
@@ -52,17 +55,32 @@ def word_blocks(documents: DataFrame) -> DataFrame:
             often = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")  # small numbers for frequent words
             number = np.empty(len(words), np.int64)
             number[often] = np.arange(len(words))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([part + n]), pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())), pa.array([counts.tolist()], pa.list_(pa.int64())),
-                 pa.array([[words[i] for i in often]], pa.list_(pa.string())), pa.array([_squeezed(number[codes])], pa.binary())],
-                ["block", "doc_ids", "counts", "words", "codes"])
+            words = [words[i] for i in often]
+            columns = fill(batch, words, number[codes], counts)
+            columns = {"block": pa.array([part + n]), "mark": pa.array([zlib.crc32("\n".join(words).encode())], pa.int64())} | columns
+            yield pa.RecordBatch.from_pydict(columns)
 
     rows = documents.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(blocks, "block long, doc_ids array<long>, counts array<long>, words array<string>, codes binary")
+    return rows.mapInArrow(blocks, f"block long, mark long, {schema}")
+
+
+def block_words(documents: DataFrame) -> DataFrame:
+    """Every distinct ``word`` of each block with its ``position`` among them."""
+    lists = _blocks(documents, lambda batch, words, codes, counts: {"words": pa.array([words], pa.list_(pa.string()))}, "words array<string>")
+    return lists.select("block", "mark", F.posexplode("words").alias("position", "word"))
+
+
+def block_orders(documents: DataFrame) -> DataFrame:
+    """Each block's document ids, words per document, and word positions in the order of the texts."""
+    longs = pa.list_(pa.int64())
+    return _blocks(documents, lambda batch, words, codes, counts: {
+        "doc_ids": pa.array([batch.column("doc_id").to_pylist()], longs), "counts": pa.array([counts.tolist()], longs),
+        "n_words": pa.array([len(words)], pa.int64()), "codes": pa.array([_squeezed(codes)], pa.binary())},
+        "doc_ids array<long>, counts array<long>, n_words long, codes binary")
 
 
 def encode_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Ids of the words of every block; ``words`` has ``block``, ``position`` and ``word``.
+    """Ids of the words of every block; ``words`` has ``block``, ``mark``, ``position`` and ``word``.
 
     The rows are grouped by word, which is encoded when it first comes up, and
     leave in small packets per block.
@@ -82,44 +100,46 @@ def encode_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 last, last_ids = distinct[-1], ids[-1]
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
             flat = np.fromiter((i for x in ids for i in x), np.uint32, int(lengths.sum()))
-            block = batch.column("block").to_numpy()
+            block, mark = batch.column("block").to_numpy(), batch.column("mark").to_numpy()
             order = np.argsort(block, kind="stable")
             codes, position = coded.indices.to_numpy()[order], batch.column("position").to_numpy()[order]
             names, first = np.unique(block[order], return_index=True)
             out = []
             for name, a, b in zip(names, first, [*first[1:], len(order)]):
-                out.append({"block": int(name), "positions": _squeezed(position[a:b]), "lengths": _squeezed(lengths[codes[a:b]]), "ids": _squeezed(spread(flat, lengths, codes[a:b]))})
+                out.append({"block": int(name), "mark": int(mark[order[a]]), "positions": _squeezed(position[a:b]), "lengths": _squeezed(lengths[codes[a:b]]), "ids": _squeezed(spread(flat, lengths, codes[a:b]))})
             if out:
                 yield pa.RecordBatch.from_pylist(out)
 
     grouped = words.repartition("word").sortWithinPartitions("word")
-    return grouped.mapInArrow(encode, "block long, positions binary, lengths binary, ids binary")
+    return grouped.mapInArrow(encode, "block long, mark long, positions binary, lengths binary, ids binary")
 
 
 def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id`` and ``ids`` of every row, as the vocabulary's own library encodes the whole text.
 
     Null and empty texts have no ids. Repeated rows each give a row; columns
-    other than ``doc_id`` and ``text`` are left behind.
+    other than ``doc_id`` and ``text`` are left behind. The documents are read
+    twice, which must give the same rows in the same order, as tables do; the
+    job stops with an error where it doesn't.
     """
     on_workers(documents.sparkSession)
-    blocks = stored(word_blocks(documents), "word-blocks")
-    words = blocks.select("block", F.posexplode("words").alias("position", "word"))
 
     def assemble(left: pa.Table, right: pa.Table):
         parts = [[_numbers(x) for x in right[c].to_pylist()] for c in ("positions", "lengths", "ids")]
-        positions, sizes, flat = (np.concatenate(p).astype(np.int64) if p else np.zeros(0, np.int64) for p in parts)
-        order = np.argsort(positions)
-        ids = spread(flat, sizes, order)
-        lengths = sizes[order]
-        row = left.to_pylist()[0]
-        codes = _numbers(row["codes"]).astype(np.int64)
-        counts = per_text(lengths[codes], np.array(row["counts"], np.int64))
-        ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-        every = pa.ListArray.from_arrays(pa.array(ends), pa.array(spread(ids, lengths, codes).astype(np.int32)))
+        positions, sizes, flat = (np.concatenate(p) if p else np.zeros(0, np.uint32) for p in parts)
+        row = left.to_pylist()[0] if left.num_rows else {"n_words": -1}
+        if row["n_words"] != len(positions):
+            raise ValueError("the documents changed between two readings; write them to a table first")
+        place = np.empty(len(positions), np.int32)
+        place[positions] = np.arange(len(positions), dtype=np.int32)
+        words = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(flat.astype(np.int32)))
+        texts = words.take(pa.array(place[_numbers(row["codes"])]))
+        ends = np.concatenate([[0], np.cumsum(np.array(row["counts"], np.int64))])
+        every = pa.ListArray.from_arrays(pa.array(texts.offsets.to_numpy()[ends]), texts.values)
         return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": every})
 
-    return (blocks.drop("words").groupBy("block").cogroup(encode_words(words, ranks).groupBy("block"))
+    encoded = encode_words(block_words(documents), ranks)
+    return (block_orders(documents).groupBy("block", "mark").cogroup(encoded.groupBy("block", "mark"))
             .applyInArrow(assemble, "doc_id long, ids array<int>"))
 
 
@@ -149,21 +169,14 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for batch in small_batches(batches, "ids"):
             yield pa.RecordBatch.from_arrays([*batch.columns, _decoded(batch.column("ids"), known).cast(pa.binary())], [*batch.schema.names, "decoded"])
 
-    from ordertide.llm.common import extended
     return present.mapInArrow(decode, extended(present.schema, "decoded binary"))
 
 
 def document_digests(decoded: DataFrame) -> DataFrame:
     """Number of ids and digests of the ids and of the decoded bytes."""
-    def digest(batches):
-        for batch in batches:
-            ids = batch.column("ids")
-            joined = pc.binary_join(ids.cast(pa.list_(pa.string())), ",")
-            sums = [[hashlib.sha256(x.as_buffer()).hexdigest() for x in column] for column in (joined, batch.column("decoded"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pc.list_value_length(ids).cast(pa.int64()), *map(pa.array, sums)],
-                                             ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return decoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
