@@ -40,6 +40,12 @@ def merge_versions(landed: DataFrame) -> DataFrame:
                             F.col("best")["doc"].alias("doc"), "versions", "copies")
 
 
+def current_values(landed: DataFrame, *columns: str) -> DataFrame:
+    """``sync_id`` and the named columns of the version that :func:`merge_versions` chooses, without its document."""
+    best = F.max_by(F.struct("sync_id", *columns), F.struct("sync_id", _choice_key()))
+    return landed.groupBy("store", "name").agg(best.alias("best")).select("store", "name", "best.*")
+
+
 def order_version_merge(landed: DataFrame) -> DataFrame:
     """Current version per store and order name, with where it came from and how many copies exist."""
     m = merge_versions(landed)

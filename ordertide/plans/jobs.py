@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide import schema
-from ordertide.operators import analytics, extraction, facts, models, quality, reports, versions
+from ordertide.operators import analytics, baskets, coverage, extraction, facts, models, quality, refund_timing, reports, versions
 from ordertide.operators.common import conform
 from ordertide.operators.documents import current_versions
 from ordertide.sources import pages as pages_ops
@@ -339,3 +339,30 @@ def refund_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next four weeks of current net sales per store and currency."""
     return models.weekly_sales_forecast(reports.weekly_summary(order_audit(spark, data_dir), sort=False))
+
+
+def refunds_by_refund_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful refunds in the week they were made, to match them with payouts."""
+    return refund_timing.refunds_by_refund_week(_orders(spark, data_dir, keep=("refunds",)), tables.refund_events(spark, data_dir),
+                                                tables.store_configs(spark, data_dir))
+
+
+def refund_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from order to refund per store, to tell when a week's figures have settled."""
+    return refund_timing.refund_lag_distribution(_orders(spark, data_dir, keep=("refunds",)), tables.refund_events(spark, data_dir))
+
+
+def stale_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders refunded after their document last landed, or never landed, to be fetched again."""
+    return refund_timing.stale_order_documents(_landed(spark, data_dir, with_pages=True), tables.refund_events(spark, data_dir),
+                                               tables.store_configs(spark, data_dir))
+
+
+def skus_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of SKUs in the same orders, and how much more often than by chance."""
+    return baskets.skus_bought_together(line_audit(spark, data_dir))
+
+
+def store_week_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether finished extraction slices cover each store week, to mark incomplete summary rows."""
+    return coverage.store_week_coverage(tables.extract_slices(spark, data_dir), tables.store_configs(spark, data_dir))

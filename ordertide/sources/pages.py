@@ -17,6 +17,19 @@ from ordertide.schema import DOCUMENT, DOCUMENT_COLUMNS
 PAGE_BODY = T.StructType([T.StructField("orders", T.ArrayType(DOCUMENT))])
 
 
+def _text_fields(kind: T.DataType) -> set[str]:
+    """Names of all text fields in a nested type."""
+    if isinstance(kind, T.ArrayType):
+        return _text_fields(kind.elementType)
+    if not isinstance(kind, T.StructType):
+        return set()
+    return {f.name for f in kind if isinstance(f.dataType, T.StringType)}.union(*(_text_fields(f.dataType) for f in kind))
+
+
+# A text field's key followed by a bare number. Quotes inside JSON strings are escaped, so no string can hold a match.
+_BARE_NUMBER = rf'"({"|".join(sorted(_text_fields(DOCUMENT)))})"(\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+
+
 def is_json(text: Column) -> Column:
     """Whether the text is one JSON value with nothing behind it and no single quotes around names or strings."""
     return (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & F.try_parse_json(text).isNotNull()
@@ -25,7 +38,7 @@ def is_json(text: Column) -> Column:
 def parsed_body(body: Column | str = "body") -> Column:
     """The body as ``struct<orders: array<document>>``; null when it is not exactly one JSON value."""
     text = F.col(body) if isinstance(body, str) else body
-    return F.when(is_json(text), F.from_json(text, PAGE_BODY))
+    return F.when(is_json(text), F.from_json(F.regexp_replace(text, _BARE_NUMBER, '"$1"$2"$3"'), PAGE_BODY))
 
 
 def undecodable_reason(body: Column, parsed: Column) -> Column:

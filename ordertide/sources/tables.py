@@ -38,5 +38,9 @@ def order_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_pages")
 
 
+def refund_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "refund_events")
+
+
 def extract_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "extract_slices")
