@@ -2,16 +2,17 @@
 
 Equal shingle sets count once. The rest are branched by minwise tokens: in each
 of several independent trees a set follows the token that its node selects, and
-only nodes that are still large branch again. Small nodes are compared
-exhaustively by signature; whatever looks similar there is confirmed on the full
-shingle sets, and the confirmed links make the groups.
+only nodes that are still large branch again. All nodes are compared
+exhaustively by signature, those that stay large block against block; whatever
+looks similar there is confirmed on the full shingle sets, and the confirmed
+links make the groups.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm.common import on_workers, small_batches, stored, table
@@ -21,7 +22,8 @@ from ordertide.llm.word_hash import mixed, runs, word_hashes
 TOKENS = 128
 TREES = 16  # a link of similarity 0.85 is missed by all trees with a chance below 1e-6 at three tokens a path
 DEPTH = 5
-NODE = 200  # sets compared exhaustively; larger nodes branch, and at the last depth are dealt out at random
+NODE = 200  # larger nodes branch, up to the last depth
+BLOCK, BLOCK_BYTES = 2000, 16 << 20  # sets, and bytes of their shingles, that a task compares with as many others
 MARGIN = 0.1  # about three standard deviations of a similarity estimated from 128 tokens
 
 
@@ -77,69 +79,117 @@ def _stars(n: int, linked) -> np.ndarray:
     return group
 
 
+def block_pairs(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
+    """``rows`` with a ``pair`` of blocks, repeated so that any two sets of a ``key``, dealt to so many ``blocks``, share a pair."""
+    return (rows.withColumn("blocks", blocks.cast("long")).withColumn("own", F.pmod(F.xxhash64("set_id", key), "blocks"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where("own <> other or blocks = 1")
+            .withColumn("pair", F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).drop("blocks", "own", "other"))
+
+
 def likely_links(sets: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a`` to ``b`` that connect all sets which look similar in a small node, with the ``node``."""
+    """Links ``a`` to ``b`` that connect all sets which look similar in a node, with the ``node`` and whether it stayed large."""
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("set_id")
         tokens = np.frombuffer(b"".join(rows["tokens"].to_pylist()), "<u2").reshape(-1, TOKENS)
         group = _stars(len(rows), lambda i, rest: (tokens[rest] == tokens[i]).mean(1) >= similarity - MARGIN)
         shared = np.bincount(group, minlength=len(group))[group] > 1
         ids = rows["set_id"].to_numpy()
-        return pa.table({"a": ids[shared], "b": ids[group][shared], "node": rows["node"].to_numpy()[shared] ^ ids[group][shared]})
+        return pa.table({"a": ids[shared], "b": ids[group][shared], "node": rows["node"].to_numpy()[shared] ^ ids[group][shared],
+                         "large": rows["large"].filter(pa.array(shared))})
 
-    small = []
+    compared = []
     nodes = sets.select("set_id", F.explode("roots").alias("node"))
     for depth in range(1, DEPTH + 1):
         sizes = nodes.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
         sized = nodes.join(sizes, "node")
         if depth == DEPTH:
-            small.append(sized.select("set_id", F.xxhash64("node", F.pmod(F.xxhash64("set_id", "node"), F.ceil(F.col("n") / NODE))).alias("node")))
+            paired = block_pairs(sized, "node", F.ceil(F.col("n") / BLOCK))
+            compared.append(paired.select("set_id", F.xxhash64("node", "pair").alias("node"), (F.col("n") > NODE).alias("large")))
             break
         sized = stored(sized, "tree-nodes")
-        small.append(sized.where(F.col("n") <= NODE).select("set_id", "node"))
+        compared.append(sized.where(F.col("n") <= NODE).select("set_id", "node", F.lit(False).alias("large")))
         large = sized.where(F.col("n") > NODE)
         if large.isEmpty():
             break
         at = F.pmod(F.xxhash64("node"), F.lit(TOKENS)).cast("int")
         nodes = large.join(sets.select("set_id", "tokens"), "set_id").select(
             "set_id", F.xxhash64("node", F.substring(F.col("tokens"), at * 2 + 1, F.lit(2))).alias("node"))
-    every = small[0]
-    for more in small[1:]:
+    every = compared[0]
+    for more in compared[1:]:
         every = every.unionAll(more)
-    return every.join(sets.select("set_id", "tokens"), "set_id").groupBy("node").applyInArrow(compare, "a long, b long, node long")
+    return every.join(sets.select("set_id", "tokens"), "set_id").groupBy("node").applyInArrow(compare, "a long, b long, node long, large boolean")
 
 
-def confirmed_links(documents: DataFrame, members: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Links between sets of the same ``part`` whose full shingle sets reach ``similarity``."""
-    percent = round(100 * similarity)
-
-    def shingle(batches):
+def changed_shingles(texts: DataFrame, words: int) -> DataFrame:
+    """Per row of ``texts`` the size of its shingle set and the shingles that only it or only its ``origin`` text has."""
+    def compare(batches):
+        last, shingles = None, np.zeros(0, np.uint64)
         for whole in batches:
             for batch in small_batches([whole], most=4 << 20):
-                sets = [s.tobytes() for s in shingle_sets(batch.column("text").to_pylist(), words)]
-                yield pa.RecordBatch.from_arrays([batch.column("part"), batch.column("set_id"), pa.array(sets, pa.binary())], ["part", "set_id", "shingles"])
+                sizes, changes = [], []
+                for own, origin in zip(shingle_sets(batch.column("text").to_pylist(), words), batch.column("origin").to_pylist()):
+                    if origin != last:
+                        last, shingles = origin, shingle_sets([origin], words)[0]
+                    sizes.append(len(own))
+                    changes.append(np.setxor1d(own, shingles, assume_unique=True).tobytes())
+                yield pa.RecordBatch.from_arrays([batch.column("part"), batch.column("set_id"), pa.array(sizes, pa.int64()), pa.array(changes, pa.binary())],
+                                                 ["part", "set_id", "size", "changes"])
+
+    return texts.select("part", "set_id", "text", "origin").mapInArrow(compare, "part long, set_id long, size long, changes binary")
 
+
+def _similar(sizes: np.ndarray, changes: list[np.ndarray], percent: int):
+    """``linked(i, rest)`` for sets given by their ``sizes`` and their differences from one common set.
+
+    Two sets differ by what their differences do not share, whatever the common
+    set is. So shingles that most sets list are turned into shingles that the
+    others list, and a comparison reads only what is rare.
+    """
+    n = len(sizes)
+    owner, number = np.repeat(np.arange(n), [len(c) for c in changes]), np.unique(np.concatenate(changes), return_inverse=True)[1]
+    most = np.bincount(number) > n / 2
+    often, frequent = np.flatnonzero(most), most[number]
+    has = np.zeros((len(often), n), bool)
+    has[np.searchsorted(often, number[frequent]), owner[frequent]] = True
+    lacked, lacking = np.nonzero(~has)
+    owner, number = np.concatenate([owner[~frequent], lacking]), np.concatenate([number[~frequent], often[lacked]])
+    listed = np.bincount(owner, minlength=n)
+    own = np.split(number[np.argsort(owner, kind="stable")], np.cumsum(listed)[:-1])
+    owners, counts = owner[np.argsort(number, kind="stable")], np.bincount(number)
+    starts = np.cumsum(counts) - counts
+
+    def linked(i: int, rest: np.ndarray) -> np.ndarray:
+        many = counts[own[i]]
+        at = np.repeat(starts[own[i]] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        apart = listed[i] + listed[rest] - 2 * np.bincount(owners[at], minlength=n)[rest]
+        both = sizes[i] + sizes[rest]
+        return 100 * (both - apart) >= percent * (both + apart)
+
+    return linked
+
+
+def confirmed_links(documents: DataFrame, members: DataFrame, crowds: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Links between sets of the same ``part`` whose full shingle sets reach ``similarity``.
+
+    A part of ``members`` is compared in one task. A part of ``crowds`` can have
+    any size: its sets are stored as differences from the set that names the
+    part, and compared block against block.
+    """
     def confirm(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("set_id")
-        sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"].to_pylist()]
-        sizes = np.array([len(s) for s in sets])
-        owner, values = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
-        number = np.unique(values, return_inverse=True)[1]
-        own = np.split(number, np.cumsum(sizes)[:-1])
-        present = np.zeros(number.max() + 1, bool)
-
-        def linked(i: int, rest: np.ndarray) -> np.ndarray:
-            present[own[i]] = True
-            shared = np.bincount(owner[present[number]], minlength=len(sets))[rest]
-            present[own[i]] = False
-            return 100 * shared >= percent * (sizes[i] + sizes[rest] - shared)
-
-        group = _stars(len(sets), linked)
+        changes = [np.frombuffer(c, np.uint64) for c in rows["changes"].to_pylist()]
+        group = _stars(len(changes), _similar(rows["size"].to_numpy(), changes, round(100 * similarity)))
         ids = rows["set_id"].to_numpy()
         return pa.table({"a": ids[group != np.arange(len(ids))], "b": ids[group][group != np.arange(len(ids))]})
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("set_id"), "text").join(members, "set_id").select("part", "set_id", "text")
-    return texts.mapInArrow(shingle, "part long, set_id long, shingles binary").groupBy("part").applyInArrow(confirm, "a long, b long")
+    texts = documents.select(F.col("doc_id").cast("long").alias("set_id"), "text")
+    links = changed_shingles(texts.join(members, "set_id").withColumn("origin", F.lit(None).cast("string")), words).groupBy("part").applyInArrow(confirm, "a long, b long")
+    if crowds.isEmpty():
+        return links
+    origins = texts.join(crowds.select(F.col("part").alias("set_id")).distinct(), "set_id").groupBy(F.col("set_id").alias("part")).agg(F.min("text").alias("origin"))
+    changed = stored(changed_shingles(texts.join(crowds, "set_id").join(origins, "part"), words), "changed-shingles")
+    blocks = changed.groupBy("part").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum(F.length("changes")) / BLOCK_BYTES, F.lit(1))).alias("blocks"))
+    return links.unionAll(block_pairs(changed.join(blocks, "part"), "part", F.col("blocks")).groupBy("part", "pair").applyInArrow(confirm, "a long, b long"))
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -158,11 +208,16 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
     clusters = components(likely)
     sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
     placed = clusters.join(sizes, "component")
-    # A cluster is confirmed as a whole, or where it is too large, node by node.
+    large = placed.where(F.col("n") > NODE).select(F.col("node").alias("set_id"))
+    # A cluster is confirmed as a whole, or where it is too large, crowd by crowd and node by node. Sets that look
+    # similar in nodes that stayed large make a crowd; a node within one crowd has nothing to add to it.
+    crowds = stored(components(likely.where("large")).select(F.col("node").alias("set_id"), F.col("component").alias("part")).join(large, "set_id", "left_semi"), "crowds")
+    nodes = likely.where("not large").select(F.col("a").alias("set_id"), F.col("node").alias("part")).distinct().join(large, "set_id", "left_semi")
+    crowd = F.coalesce("crowd", "set_id")
+    mixed_nodes = nodes.join(crowds.withColumnRenamed("part", "crowd"), "set_id", "left").groupBy("part").agg(F.min(crowd).alias("low"), F.max(crowd).alias("high")).where("low < high")
     members = placed.where(F.col("n") <= NODE).select(F.col("node").alias("set_id"), F.col("component").alias("part")).unionAll(
-        likely.select(F.col("a").alias("set_id"), F.col("node").alias("part")).join(
-            placed.where(F.col("n") > NODE).select(F.col("node").alias("set_id")), "set_id", "left_semi").distinct())
-    groups = components(confirmed_links(documents, members, words, similarity))
+        nodes.join(mixed_nodes.select("part"), "part", "left_semi").select("set_id", "part"))
+    groups = components(confirmed_links(documents, members, crowds, words, similarity))
     named = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_a", "set_b", F.coalesce("component", "set_id").alias("component_id"))
     return (each.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")

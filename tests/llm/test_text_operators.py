@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
+import random
 import re
 
 import pytest
@@ -64,6 +66,32 @@ def test_near_duplicates_match_brute_force(docs, rows, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_copies_that_only_their_original_links_are_one_group(spark):
+    # Made-up texts: each copy has its own 10 of 200 words replaced, so that hardly any two copies reach 0.85, but each with the original does.
+    chance, original = random.Random(5), [f"w{i}" for i in range(200)]
+    texts = {i: list(original) for i in range(2500)}
+    for i in texts.keys() - {1700}:
+        for at in chance.sample(range(200), 10):
+            texts[i][at] = f"own{i}x{at}"
+    family = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string").repartition(8)
+    assert {r.component_id for r in near_duplicates.near_duplicates(family, 1, 0.85).collect()} == {0}
+
+    group, sets = {i: i for i in texts if i != 1700}, {i: set(t) for i, t in texts.items()}
+
+    def first(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for a, b in itertools.combinations(group, 2):
+        shared = len(sets[a] & sets[b])
+        if 100 * shared >= 85 * (400 - shared):
+            low, high = sorted((first(a), first(b)))
+            group[high] = low
+    found = near_duplicates.near_duplicates(family.where("doc_id <> 1700"), 1, 0.85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: first(i) for i in group}
+
+
 def test_contamination_finds_and_removes_benchmark_words(spark, docs, none):
     items = spark.createDataFrame([(1, " ".join(LONG.upper().split()[30:42])), (2, "same again the"), (3, None), (4, "")], "item_id long, text string")
     found = {r.doc_id: (r.n_hit, sorted(r["items"])) for r in decontaminate.contamination(docs, items).collect()}
