@@ -3,7 +3,8 @@
 Blocks of vectors store their quantised components as bitmaps, one per bit. A
 query's scores come from adding those bitmaps with bitwise operations; the best
 rows are then picked from the most significant slice of the sums downward, and
-equal scores at the boundary are settled by the smaller id.
+equal scores at the boundary are settled by the smaller id. The few vectors with
+components too large for that are scored pair by pair in whole numbers of any size.
 """
 
 from __future__ import annotations
@@ -20,20 +21,50 @@ from ordertide.llm.common import on_workers, stored, table
 SCALE = 1024
 BLOCK_ROWS = 1 << 14
 QUERY_ROWS = 1 << 12
-LARGEST = float(1 << 28)  # of a quantised component, so that scores fit 64 bits
+LARGEST = float(1 << 28)  # of a quantised component in the index, so that scores fit 64 bits
+
+
+def _fits(scale: int) -> Column:
+    return F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double") * scale) < LARGEST, F.lit(False)))
 
 
 def quantised(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
-    """``vec_id`` and the integers floor(scale * x) of vectors whose components are all finite.
+    """``vec_id`` and the integers floor(scale * x) of vectors whose components are all below 2**28 after scaling.
 
-    Rows with a null id, vector or component take no part, nor do those with a
-    component beyond 2**28 after scaling.
+    Rows with a null id, vector or component take no part.
     """
     def whole(x: Column) -> Column:
         return F.floor(x.cast("double") * scale)
 
-    fits = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double") * scale) < LARGEST, F.lit(False)))
-    return vectors.where(F.col("vec_id").isNotNull() & fits).select(F.col("vec_id").cast("long"), F.transform("embedding", whole).alias("v"))
+    return vectors.where(F.col("vec_id").isNotNull() & _fits(scale)).select(F.col("vec_id").cast("long"), F.transform("embedding", whole).alias("v"))
+
+
+def finite(vectors: DataFrame) -> DataFrame:
+    """``vec_id`` and ``embedding`` of vectors whose components are all finite."""
+    known = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < math.inf, F.lit(False)))
+    return vectors.where(F.col("vec_id").isNotNull() & known).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+
+
+def wide_scores(queries: DataFrame, vectors: DataFrame, scale: int) -> DataFrame:
+    """The score of every pair of a query and another vector of its length; null where it is below 64 bits."""
+    def whole(vector: list[float]) -> list[int]:
+        return [math.floor(x * scale) if math.isfinite(x * scale) else int(x) * scale for x in vector]
+
+    def score(batches):
+        for batch in batches:
+            scores, last, query = [], None, []
+            for asked, own in zip(batch.column("query").to_pylist(), batch.column("embedding").to_pylist()):
+                if asked != last:
+                    last, query = asked, whole(asked)
+                scores.append(sum(a * b for a, b in zip(query, whole(own))))
+            if max(scores, default=0) >= 1 << 63:  # larger than all that fit, so it belongs to the result
+                raise OverflowError("the score of two vectors does not fit 64 bits")
+            yield pa.RecordBatch.from_arrays([batch.column("query_id"), batch.column("vec_id"), pa.array([s if s >= -1 << 63 else None for s in scores], pa.int64())],
+                                             ["query_id", "vec_id", "score"])
+
+    asked = queries.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
+    pairs = asked.crossJoin(vectors).where((F.col("query_id") != F.col("vec_id")) & (F.size("query") == F.size("embedding")))
+    return pairs.mapInArrow(score, "query_id long, vec_id long, score long")
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -107,7 +138,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, scale: int = SCALE)
     Both have ``vec_id`` and ``embedding``. A query's own id is left out, equal
     scores go to the smaller id, and a query with fewer candidates gets all.
     Vectors of another length than the query's are no candidates. Rows that
-    repeat a query's id give its results once.
+    repeat a query's id give its results once. A score in the result that does
+    not fit 64 bits raises an error.
     """
     on_workers(vectors.sparkSession)
     own, asked = quantised(vectors, scale), quantised(queries, scale).dropDuplicates(["vec_id"])
@@ -136,8 +168,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, scale: int = SCALE)
 
     keys = ("size", "block", "pack")
     each = index.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score long")
+    large = finite(vectors).where(~_fits(scale))
+    if not large.isEmpty():
+        each = each.unionAll(wide_scores(finite(queries).where(_fits(scale)).dropDuplicates(["vec_id"]), large, scale))
+    large_asked = finite(queries).where(~_fits(scale)).dropDuplicates(["vec_id"])
+    if not large_asked.isEmpty():
+        each = each.unionAll(wide_scores(large_asked.join(quantised(queries, scale), "vec_id", "left_anti"), finite(vectors), scale))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return each.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    best = each.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    score = F.coalesce("score", F.raise_error(F.lit("the score of two vectors does not fit 64 bits")).cast("long"))
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ import base64
 import hashlib
 import math
 
+import pytest
+
 from ordertide.llm import url_filter, vector_search, web_archive
 from ordertide.llm.common import work_folder
 
@@ -49,3 +51,17 @@ def test_top_rows_match_brute_force(spark):
                 for rank, (score, i) in enumerate(((-s, i) for s, i in sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:10]), 1)}
     assert {tuple(r) for r in vector_search.nearest(table, table.where("vec_id % 100 = 0"), 10).collect()} == expected
     assert vector_search.nearest(table.limit(0), table, 3).count() == 0
+
+
+def test_large_components_take_part_on_both_sides(spark):
+    vectors = {0: [1.0, -2.0], 1: [300000.0, 1.0], 2: [-400000.5, 3.0], 3: [0.25, 0.5], 4: [-1e30, 0.0], 100: [262144.0, -5.0]}
+    table = spark.createDataFrame([*vectors.items(), (5, [math.inf, 1.0]), (6, [1.0, None])], "vec_id long, embedding array<double>")
+    whole = {i: [math.floor(x * 1024) for x in v] for i, v in vectors.items()}
+    expected = {(q, rank, i, -score) for q in (0, 100)
+                for rank, (score, i) in enumerate(sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:3], 1)}
+    asked = table.where("vec_id % 100 = 0")
+    assert {tuple(r) for r in vector_search.nearest(table, asked, 3).collect()} == expected
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        vector_search.nearest(table, asked, 5).collect()
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        vector_search.nearest(table, table.where("vec_id = 2"), 1).collect()
