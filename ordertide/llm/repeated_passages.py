@@ -119,14 +119,15 @@ def repeated_words(documents: DataFrame, window: int = 50) -> DataFrame:
     spark = documents.sparkSession
     on_workers(spark)
     own = documents.drop("removed", "shard").withColumn("doc_id", F.col("doc_id").cast("long"))
-    shards = max(1, math.ceil(own.count() / SHARD_DOCUMENTS))
-    shard = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(shards)), F.lit(0).cast("long"))
-    sharded, named = own.withColumn("shard", shard), own.where("doc_id is not null").select("doc_id", "text")
+    with_id = own.where("doc_id is not null")
+    shards = max(1, math.ceil(with_id.count() / SHARD_DOCUMENTS))
+    shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards))
+    sharded, named = with_id.withColumn("shard", shard), with_id.select("doc_id", "text")
     found = recurring_windows(named.withColumn("shard", shard), shared_phrases(named, window).withColumn("shard", shard), window)
     schema = own.select("*", F.array().cast("array<boolean>").alias("removed")).schema
 
     def mark(docs: pa.Table, windows: pa.Table) -> pa.Table:
-        ids = [-1 if i is None else i for i in docs["doc_id"].to_pylist()]
+        ids = docs["doc_id"].to_pylist()
         passages: dict[int, list[tuple[int, int]]] = {}
         if len(windows):
             windows = windows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
@@ -139,7 +140,13 @@ def repeated_words(documents: DataFrame, window: int = 50) -> DataFrame:
         removed = locate(words, ids, passages, window)
         return docs.drop_columns(["shard"]).append_column("removed", pa.array([r.tolist() for r in removed], pa.list_(pa.bool_())))
 
-    return sharded.groupBy("shard").cogroup(found.groupBy("shard")).applyInArrow(mark, schema)
+    def keep(batches):
+        for batch in small_batches(batches):
+            removed = [[False] * len(WORD.findall(t or "")) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(removed, pa.list_(pa.bool_()))], [*batch.schema.names, "removed"])
+
+    marked = sharded.groupBy("shard").cogroup(found.groupBy("shard")).applyInArrow(mark, schema)
+    return marked.unionAll(own.where("doc_id is null").mapInArrow(keep, schema))
 
 
 def without_repeats(documents: DataFrame, window: int = 50) -> DataFrame:

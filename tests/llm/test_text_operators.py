@@ -51,6 +51,14 @@ def test_repeated_passages_match_brute_force(docs, rows, none):
     assert repeated_passages.without_repeats(none).count() == 0
 
 
+def test_rows_without_id_lose_nothing_and_stay_spread(spark):
+    rows = [(None, LONG)] * 40 + [(1, LONG), (2, LONG)]
+    found = repeated_passages.repeated_words(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    without = found.where("doc_id is null").select(F.spark_partition_id().alias("task"), "removed").collect()
+    assert len(without) == 40 and all(r.removed == [False] * 120 for r in without) and len({r.task for r in without}) > 1
+    assert {r.doc_id: set(r.removed) for r in found.where("doc_id is not null").collect()} == {1: {False}, 2: {True}}
+
+
 def test_near_duplicates_match_brute_force(docs, rows, none):
     sets = {}
     for doc_id, text, *_ in rows:
