@@ -138,17 +138,19 @@ def document_issues() -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(codes)))
 
 
+def with_issues(docs: DataFrame, configs: DataFrame) -> DataFrame:
+    """``docs`` with ``issues``, the codes of the problems in each; a store without a configuration has no window."""
+    checked = docs.join(store_windows(configs), "store", "left").withColumn("created_utc", parse_instant("created_at"))
+    return checked.select(*[docs[c] for c in docs.columns], document_issues().alias("issues"))
+
+
 def order_document_validation(current_docs: DataFrame, configs: DataFrame) -> DataFrame:
     """Current documents (in or out of the window) with at least one issue, and their codes.
 
     ``current_docs`` are raw landed documents of each order's largest sync;
     identical copies count once.
     """
-    docs = current_docs.dropDuplicates(["store", "name", "sync_id"])
-    j = docs.join(store_windows(configs), "store", "left")
-    j = j.withColumn("created_utc", parse_instant("created_at"))
-    out = j.select("store", "name", F.col("id").alias("order_id"), "sync_id",
-                   document_issues().alias("issues"))
-    out = out.withColumn("issue_count", F.size("issues")).filter(F.col("issue_count") > 0)
+    docs = with_issues(current_docs.dropDuplicates(["store", "name", "sync_id"]), configs)
+    out = docs.select("store", "name", F.col("id").alias("order_id"), "sync_id", "issues").withColumn("issue_count", F.size("issues")).filter(F.col("issue_count") > 0)
     return conform(out, """store string, name string, order_id bigint, sync_id bigint,
         issues array<string>, issue_count int""")

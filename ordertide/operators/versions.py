@@ -24,43 +24,29 @@ def _choice_key() -> Column:
                     (-F.coalesce(F.col("order_index"), F.lit(0))).alias("neg_index"))
 
 
-def merge_versions(landed: DataFrame) -> DataFrame:
-    """One row per (store, name): the chosen current version with its full nested document.
-
-    Two partial aggregations: first per sync (copies and best copy), then per
-    order (latest sync, number of versions and copies). No sort is needed.
-    """
-    doc = F.struct(*DOCUMENT_COLUMNS, "source", "fetched_at", "page_id", "order_index")
-    per_sync = landed.groupBy("store", "name", "sync_id").agg(
-        F.max_by(doc, _choice_key()).alias("doc"), F.count(F.lit(1)).alias("copies"))
-    per_order = per_sync.groupBy("store", "name").agg(
-        F.max_by(F.struct("sync_id", "doc"), F.col("sync_id")).alias("best"),
-        F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("copies"))
-    return per_order.select("store", "name", F.col("best")["sync_id"].alias("sync_id"),
-                            F.col("best")["doc"].alias("doc"), "versions", "copies")
-
-
 def current_values(landed: DataFrame, *columns: str) -> DataFrame:
-    """``sync_id`` and the named columns of the version that :func:`merge_versions` chooses, without its document."""
+    """``sync_id`` and the named columns of each order's current version: of its largest sync the copy fetched last."""
     best = F.max_by(F.struct("sync_id", *columns), F.struct("sync_id", _choice_key()))
     return landed.groupBy("store", "name").agg(best.alias("best")).select("store", "name", "best.*")
 
 
 def order_version_merge(landed: DataFrame) -> DataFrame:
-    """Current version per store and order name, with where it came from and how many copies exist."""
-    m = merge_versions(landed)
-    out = m.select("store", "name", F.col("doc")["id"].alias("order_id"), "sync_id",
-                   F.col("doc")["source"].alias("source"), F.col("doc")["fetched_at"].alias("fetched_at"),
-                   F.col("doc")["created_at"].alias("created_at"), "versions", "copies")
-    return conform(out, """store string, name string, order_id bigint, sync_id bigint, source string,
+    """Current version per store and order name, with where it came from and how many copies exist.
+
+    Copies are first summed up per sync, so nothing but a few narrow columns is shuffled.
+    """
+    shown = F.struct("id", "source", "fetched_at", "created_at")
+    per_sync = landed.groupBy("store", "name", "sync_id").agg(F.max_by(shown, _choice_key()).alias("doc"), F.count(F.lit(1)).alias("copies"))
+    out = per_sync.groupBy("store", "name").agg(
+        F.max_by(F.struct("sync_id", "doc"), F.col("sync_id")).alias("best"), F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("copies"))
+    return conform(out.select("store", "name", "best.sync_id", "best.doc.*", "versions", "copies").withColumnRenamed("id", "order_id"),
+                   """store string, name string, order_id bigint, sync_id bigint, source string,
         fetched_at timestamp, created_at string, versions int, copies int""")
 
 
-def merged_documents(landed: DataFrame) -> DataFrame:
-    """The merged table in landed layout: one full document per store and name."""
-    m = merge_versions(landed)
-    return m.select(*[F.col("doc")[c].alias(c) for c in DOCUMENT_COLUMNS], "store", "sync_id",
-                    F.col("doc")["fetched_at"].alias("fetched_at"))
+def current_documents(landed: DataFrame) -> DataFrame:
+    """One full document per store and name, in landed layout; merging the result with older rows again gives it back."""
+    return current_values(landed, *[c for c in landed.columns if c not in ("store", "name", "sync_id")]).select(*landed.columns)
 
 
 def duplicate_order_rows(landed: DataFrame) -> DataFrame:

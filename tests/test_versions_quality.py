@@ -37,7 +37,7 @@ def test_version_merge_matches_brute_force(landed):
 
 def test_merging_the_merged_table_again_changes_nothing(landed):
     from ordertide.sources.landed import landed_from_table
-    merged = versions.merged_documents(landed)
+    merged = versions.current_documents(landed)
     first = versions.order_version_merge(landed).select("store", "name", "order_id", "sync_id", "created_at")
     again = versions.order_version_merge(landed_from_table(merged)).select(
         "store", "name", "order_id", "sync_id", "created_at")
