@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm.common import extended, on_workers, small_batches, table
-from ordertide.llm.pieces import PATTERN, cut, spread
+from ordertide.llm.pieces import PATTERN, cut_block, spread
 
 BLOCK_BYTES = 16 << 20
 
@@ -51,10 +51,10 @@ def _blocks(documents: DataFrame, fill, schema: str) -> DataFrame:
 
         part = TaskContext.get().partitionId() << 32
         for n, batch in enumerate(small_batches(batches, most=BLOCK_BYTES)):
-            words, codes, counts = cut(batch.column("text"))
+            words, codes, counts = cut_block(batch.column("text"))
             often = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")  # small numbers for frequent words
-            number = np.empty(len(words), np.int64)
-            number[often] = np.arange(len(words))
+            number = np.empty(len(words), np.uint32)
+            number[often] = np.arange(len(words), dtype=np.uint32)
             words = [words[i] for i in often]
             columns = fill(batch, words, number[codes], counts)
             columns = {"block": pa.array([part + n]), "mark": pa.array([zlib.crc32("\n".join(words).encode())], pa.int64())} | columns

@@ -56,3 +56,15 @@ def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text", most: i
         rows = max(1, batch.num_rows * most // max(size, 1))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def packed(documents: DataFrame, *own: str) -> DataFrame:
+    """The columns ``own``, and all others inside one column ``rest``, where their names clash with nothing."""
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(documents.columns) if c not in own]
+    return documents.select(*own, F.struct(*others, F.lit(True).alias("row")).alias("rest"))
+
+
+def unpacked(rows: DataFrame, documents: DataFrame, *own: str) -> DataFrame:
+    """``rows`` of :func:`packed` with the columns of ``documents`` again, in order and type."""
+    return rows.select(*[(F.col(c) if c in own else F.col("rest")[f"c{i}"]).cast(f.dataType).alias(c)
+                         for i, (c, f) in enumerate(zip(documents.columns, documents.schema))])

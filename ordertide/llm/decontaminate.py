@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.common import ascii_lower, table
+from ordertide.llm.common import ascii_lower, packed, table, unpacked
 
 # ASCII letters and digits and everything beyond ASCII belong to words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -99,24 +99,38 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
         F.coalesce("items", F.array().cast(hits.schema["items"].dataType)).alias("items"))
 
 
+def _without(units: Column, hit: Column) -> Column:
+    """The elements of ``units`` whose positions are not in ``hit``, in time proportional to both.
+
+    The gaps between hits are written as one character per element, so no element is looked up in a list.
+    """
+    hits = F.array_sort(hit)
+    gaps = F.arrays_zip(F.concat(F.array(F.lit(-1)), hits).alias("a"), F.concat(hits, F.array(F.size(units))).alias("b"))
+    marks = F.array_join(F.transform(gaps, lambda g: F.concat(F.repeat(F.lit("k"), g["b"] - g["a"] - 1), F.lit("-"))), "")
+    kept = F.filter(F.arrays_zip(units.alias("unit"), F.split(marks, "").alias("mark")), lambda u: u["mark"] == "k")
+    return F.transform(kept, lambda u: u["unit"])
+
+
 def remove_contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``documents`` without the words inside benchmark windows; clean texts stay as they are.
+    """``documents`` without the words inside benchmark windows; clean texts stay as they are, also null and empty ones.
 
     A document left without any word is dropped, and ``n_chars``, where
-    present, is brought up to date. A removed word takes the separators behind it along.
+    present, is brought up to date. A removed word takes the separators behind
+    it along. Repeated rows are treated alike, and other columns, whatever
+    their names, are returned as they came.
     """
-    keyed = _keyed(documents)
+    own = ["doc_id", "text"] + ["n_chars"] * ("n_chars" in documents.columns)
+    keyed = _keyed(packed(documents, *own))
     hits = contamination_hits(keyed.select("doc_key", "text"), benchmark, window).select("doc_key", "hit")
     unit = SEPARATORS.replace("[", "[^") + "+" + SEPARATORS + "*"
     lead = F.regexp_extract("text", f"^{SEPARATORS}*", 0)
-    kept = F.filter(F.regexp_extract_all("text", F.lit(unit), F.lit(0)), lambda _, i: ~F.array_contains("hit", i))
-    joined = keyed.join(hits, "doc_key", "left").withColumn("_kept", F.when(F.col("hit").isNotNull(), kept))
-    joined = joined.where(F.col("hit").isNull() | (F.size("_kept") > 0)).withColumn(
-        "text", F.when(F.col("hit").isNull(), F.col("text")).otherwise(F.concat(lead, F.array_join("_kept", ""))))
-    if "n_chars" in documents.columns:
-        kind = documents.schema["n_chars"].dataType
-        joined = joined.withColumn("n_chars", F.when(F.col("hit").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(kind))
-    return joined.select(*documents.columns)
+    kept = _without(F.regexp_extract_all("text", F.lit(unit), F.lit(0)), F.col("hit"))
+    joined = keyed.join(hits, "doc_key", "left").withColumn("kept", F.when(F.col("hit").isNotNull(), kept))
+    joined = joined.where(F.col("hit").isNull() | (F.size("kept") > 0)).withColumn(
+        "text", F.when(F.col("hit").isNull(), F.col("text")).otherwise(F.concat(lead, F.array_join("kept", ""))))
+    if "n_chars" in own:
+        joined = joined.withColumn("n_chars", F.when(F.col("hit").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+    return unpacked(joined, documents, *own)
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,18 @@ def cut(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     return pieces.dictionary.to_pylist(), pieces.indices.to_numpy().astype(np.int64), np.diff(np.searchsorted(at, offsets))
 
 
+def cut_block(texts: pa.Array, section: int = 2 << 20) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """As :func:`cut` with 32-bit indices, but cut about ``section`` bytes at a time, which takes far less memory."""
+    numbers: dict[str, int] = {}
+    codes, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    rows = max(1, len(texts) * section // max(texts.nbytes, 1))
+    for start in range(0, len(texts), rows):
+        words, own, sizes = cut(texts.slice(start, rows))
+        codes.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int32, len(words))[own])
+        counts.append(sizes)
+    return list(numbers), np.concatenate(codes), np.concatenate(counts)
+
+
 def spread(ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """The ids of the pieces ``codes`` one after another; ``ids`` and ``lengths`` describe the distinct pieces."""
     first = np.cumsum(lengths) - lengths

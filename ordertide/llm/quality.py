@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.common import extended, on_workers, small_batches, table
+from ordertide.llm.common import extended, on_workers, packed, small_batches, table, unpacked
 from ordertide.llm.pieces import per_text
 from ordertide.llm.word_hash import BYTE_HASHES, mixed, runs, word_hashes
 
@@ -153,7 +153,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
     says so, and otherwise unlabelled. Without labels of both kinds the model
     accepts everything.
     """
-    spark = documents.sparkSession
+    spark, documents = documents.sparkSession, documents.select("doc_id", "text", "source", "lang")
     on_workers(spark)
     order = F.xxhash64("doc_id")
     good = F.when((F.col("quality") == 0) | (F.col("toxic") == 1), 0).when((F.col("quality") == 1) & (F.col("toxic") == 0), 1)
@@ -241,6 +241,16 @@ def score_quality(documents: DataFrame, model: QualityModel, least: float = 0.5)
     return rows.mapInArrow(score, extended(rows.schema, "quality_score double, accepted boolean"))
 
 
+def accepted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that a model fitted on ``labels`` accepts, with all columns as they came.
+
+    Null, empty and wordless texts are rejected once there are labels of both kinds.
+    """
+    own = ("doc_id", "text", "source", "lang")
+    scored = score_quality(packed(documents, *own), fit_quality(documents, labels))
+    return unpacked(scored.where("accepted"), documents, *own)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and whether it is accepted."""
     documents = table(spark, data_dir, "documents")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.common import on_workers, small_batches, stored, table
+from ordertide.llm.common import on_workers, packed, small_batches, stored, table, unpacked
 from ordertide.llm.word_hash import runs, word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -154,8 +154,12 @@ def without_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
 
     Kept words of a shortened text are joined by single spaces, ``n_chars`` is
     brought up to date where present, and texts left without words are dropped.
+    Null and empty texts and rows without ``doc_id`` stay. Other columns,
+    whatever their names, are returned as they came.
     """
-    marked = repeated_words(documents, window)
+    own = ["doc_id", "text"] + ["n_chars"] * ("n_chars" in documents.columns)
+    marked = repeated_words(packed(documents, *own), window)
+
     def shorten(batches):
         for batch in small_batches(batches):
             texts = []
@@ -166,9 +170,9 @@ def without_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
 
     hit = F.exists("removed", lambda r: r)
     shorter = marked.mapInArrow(shorten, marked.schema).where(~hit | (F.col("text") != ""))
-    if "n_chars" in documents.columns:
-        shorter = shorter.withColumn("n_chars", F.when(hit, F.length("text")).otherwise(F.col("n_chars")).cast(documents.schema["n_chars"].dataType))
-    return shorter.select(*[F.col(c).cast(documents.schema[c].dataType) for c in documents.columns])
+    if "n_chars" in own:
+        shorter = shorter.withColumn("n_chars", F.when(hit, F.length("text")).otherwise(F.col("n_chars")))
+    return unpacked(shorter, documents, *own)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
