@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm.common import extended, on_workers, packed, small_batches, table, unpacked
-from ordertide.llm.pieces import per_text
 from ordertide.llm.word_hash import BYTE_HASHES, mixed, runs, word_hashes
 
 WORD_BITS = 20
@@ -107,9 +106,13 @@ def _both_views(words: Rows, metadata: Rows, word_weights: np.ndarray, metadata_
     return np.column_stack([a, b, np.minimum(a, b), np.ones(len(a))])
 
 
-def telling(rows: Rows, good: np.ndarray, size: int) -> np.ndarray:
-    """Which features are in five rows or more and depend on the label."""
-    n, bad = np.bincount(rows.features, minlength=size), np.bincount(rows.features, np.repeat(1 - good, rows.counts), size)
+def telling(rows: Rows, known: np.ndarray, good: np.ndarray, size: int) -> np.ndarray:
+    """Which features are in five or more of the ``known`` rows and depend on their label; counted a few rows at a time."""
+    n, bad = np.zeros(size), np.zeros(size)
+    for part in np.array_split(np.arange(len(known)), len(known) // 500 + 1):
+        own = rows.take(known[part])
+        n += np.bincount(own.features, minlength=size)
+        bad += np.bincount(own.features, np.repeat(1 - good[part], own.counts), size)
     share = 1 - good.mean()
     spread = n * share * (1 - share) * (1 - n / len(good))
     return (n >= 5) & ((bad - n * share) ** 2 >= TELLING * np.maximum(spread, 1e-9))
@@ -183,9 +186,11 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
     known = labelled[~held]
     lists = sample["words"].combine_chunks()
     words = Rows(lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64))
-    kept = telling(words.take(known), label[known], WORDS)
-    present = kept[words.features]
-    words = Rows((np.cumsum(kept) - 1)[words.features[present]], per_text(present, words.counts))
+    kept = telling(words, known, label[known], WORDS)
+    present = np.flatnonzero(kept[words.features])
+    words = Rows((np.cumsum(kept, dtype=np.int32) - 1)[words.features[present]], np.diff(np.searchsorted(present, np.concatenate([[0], np.cumsum(words.counts)]))))
+    del sample, lists, present
+    pa.default_memory_pool().release_unused()  # the driver keeps no copy of the sample
     sizes, views = (int(kept.sum()), 2 * NAMES + len(edges) * BINS), (words, metadata)
 
     own = [np.where(np.isin(np.arange(len(label)), known), label, np.nan) for _ in views]
