@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ordertide.functions.timefmt import parse_instant, utc_wall_clock, week_start
 from ordertide.operators.common import conform, count_true, join_null_safe
 from ordertide.operators.documents import store_windows, window_position
-from ordertide.operators.reports import weekly_measures
+from ordertide.operators.reports import line_sums, weekly_measures
 
 _SUMMARY_MEASURES = """
 gross_orders bigint, net_orders bigint, cancelled_orders bigint, fully_refunded_orders bigint,
@@ -244,16 +244,13 @@ def reconciliation_gap_outliers(reconciliation: DataFrame, threshold: float = 3.
         median_difference double, score double""")
 
 
-def reconciliation_gap_breakdown(order_audit: DataFrame, line_totals: DataFrame) -> DataFrame:
-    """Split each week's reconciliation gap into shipping, current tax and a residual."""
-    orders = order_audit.groupBy("store", "week", "currency").agg(
+def reconciliation_gap_breakdown(orders: DataFrame) -> DataFrame:
+    """Split each week's reconciliation gap into shipping, current tax and a residual; ``orders`` carry their line sums."""
+    weeks = orders.groupBy("store", "week", "currency").agg(
         F.sum("current_total").alias("current_net_sales"), F.sum("shipping_amount").alias("shipping"),
-        F.sum("current_total_tax").alias("current_tax"))
-    j = join_null_safe(orders, line_totals.select("store", "week", "currency", "sku_estimated_net_line_sales"),
-                       ["store", "week", "currency"], "left")
-    est = F.coalesce(F.col("sku_estimated_net_line_sales"), F.lit(0).cast("decimal(28,6)"))
-    diff = (F.col("current_net_sales") - est).cast("decimal(29,6)")
-    out = j.withColumn("difference_current_total_vs_sku_net", diff)
+        F.sum("current_total_tax").alias("current_tax"), *line_sums())
+    diff = (F.col("current_net_sales").cast("decimal(28,4)") - F.col("sku_estimated_net_line_sales").cast("decimal(28,6)")).cast("decimal(29,6)")
+    out = weeks.withColumn("difference_current_total_vs_sku_net", diff)
     out = out.withColumn("residual", (F.col("difference_current_total_vs_sku_net") - F.col("shipping")
                                       - F.col("current_tax")).cast("decimal(31,6)"))
     out = out.withColumn("residual_share", F.when(

@@ -105,6 +105,35 @@ def order_audit(docs: DataFrame, configs: DataFrame, on_bad_time: str = "error")
     return conform(current_orders(docs, configs, on_bad_time=on_bad_time), schema.ORDER_AUDIT)
 
 
+def _discounted(quantity: F.Column, price: F.Column, discount: F.Column) -> F.Column:
+    return ((quantity * price).cast(MONEY) - discount).cast(MONEY)
+
+
+def _prorated(discounted: F.Column, net: F.Column, gross: F.Column) -> F.Column:
+    """A line's sales for the units that were not refunded, rounded once (half away from zero), so multiplied before divided."""
+    share = F.round(discounted * net.cast("decimal(20,0)") / gross.cast("decimal(20,0)"), 6)
+    return F.when(gross > 0, share).otherwise(F.lit(0)).cast("decimal(18,6)")
+
+
+def with_line_sums(orders: DataFrame) -> DataFrame:
+    """Typed orders (kept ``with_lines``) with the discounted and estimated net sales of their lines summed up in the row."""
+    def amounts(li: F.Column) -> F.Column:
+        quantity = parse_quantity(li["quantity"])
+        return F.struct(quantity.alias("gross"), refunded_units_for(li["id"], F.col("refund_lines")).alias("refunded"),
+                        parse_money(li["price"]).alias("price"), parse_money(li["total_discount"]).alias("discount"))
+
+    def sales(a: F.Column) -> F.Column:
+        return F.struct(_discounted(a["gross"], a["price"], a["discount"]).alias("discounted"),
+                        F.greatest(a["gross"] - a["refunded"], F.lit(0)).alias("net"), a["gross"].alias("gross"))
+
+    lines = F.transform(F.transform(F.coalesce("line_items", F.array()), amounts), sales)
+    sums = F.aggregate(lines, F.struct(F.lit(0).cast("decimal(28,4)").alias("d"), F.lit(0).cast("decimal(28,6)").alias("e")),
+                       lambda total, x: F.struct((total["d"] + x["discounted"]).cast("decimal(28,4)").alias("d"),
+                                                 (total["e"] + _prorated(x["discounted"], x["net"], x["gross"])).cast("decimal(28,6)").alias("e")))
+    return orders.withColumn("line_sums", sums).select("*", F.col("line_sums.d").alias("discounted_line_sales"),
+                                                       F.col("line_sums.e").alias("estimated_net_line_sales")).drop("line_sums")
+
+
 def line_facts(orders: DataFrame) -> DataFrame:
     """Explode typed orders (kept ``with_lines``) into typed line rows."""
     lines = orders.select("*", F.explode("line_items").alias("li")).drop("line_items")
@@ -122,17 +151,12 @@ def line_facts(orders: DataFrame) -> DataFrame:
         parse_money(F.col("li")["total_discount"]).alias("line_discount"),
     )
     gross_sales = (F.col("gross_quantity") * F.col("unit_price")).cast(MONEY)
-    discounted = (F.col("gross_line_sales") - F.col("line_discount")).cast(MONEY)
+    discounted = _discounted(F.col("gross_quantity"), F.col("unit_price"), F.col("line_discount"))
     net_qty = F.greatest(F.col("gross_quantity") - F.col("refunded_quantity"), F.lit(0))
-    # Multiply before dividing so the prorated amount is rounded once, half away from zero.
-    prorated = F.round(F.col("discounted_line_sales") * F.col("net_quantity").cast("decimal(20,0)")
-                       / F.col("gross_quantity").cast("decimal(20,0)"), 6)
     return (out.withColumn("net_quantity", net_qty)
             .withColumn("gross_line_sales", gross_sales)
             .withColumn("discounted_line_sales", discounted)
-            .withColumn("estimated_net_line_sales",
-                        F.when(F.col("gross_quantity") > 0, prorated)
-                        .otherwise(F.lit(0)).cast("decimal(18,6)")))
+            .withColumn("estimated_net_line_sales", _prorated(F.col("discounted_line_sales"), F.col("net_quantity"), F.col("gross_quantity"))))
 
 
 def line_audit(docs: DataFrame, configs: DataFrame, on_bad_time: str = "error") -> DataFrame:

@@ -18,7 +18,8 @@ EXPLANATION = (
     "Order current totals and estimated net line sales answer different questions, so they "
     "differ: order totals include shipping, tax, order-level discounts, manual adjustments, "
     "rounding and refunds that are not allocated to lines, while line sales cover products "
-    "only. Use order totals for finance and line totals for product analysis."
+    "only. Books are kept by the former; how a product sells shows in the latter: order totals "
+    "serve finance, line totals serve product analysis."
 )
 
 
@@ -74,21 +75,36 @@ def weekly_line_totals(line_audit: DataFrame) -> DataFrame:
     return conform(agg, schema.WEEKLY_LINE_TOTALS)
 
 
+def line_sums() -> list[F.Column]:
+    """Line sales of whole orders, over orders from :func:`ordertide.operators.facts.with_line_sums`."""
+    return [F.sum("estimated_net_line_sales").alias("sku_estimated_net_line_sales"),
+            F.sum("discounted_line_sales").alias("sku_discounted_line_sales")]
+
+
+def orders_reconciliation(orders: DataFrame, sort: bool = True) -> DataFrame:
+    """The weekly reconciliation in one aggregation, since all lines of an order share its week and currency."""
+    weeks = orders.groupBy("store", "week", "currency").agg(*weekly_measures(), *line_sums())
+    return _explained(weeks, sort)
+
+
 def weekly_reconciliation(summary: DataFrame, line_totals: DataFrame, sort: bool = True) -> DataFrame:
-    """Weekly summary with line totals of the same week and the gap between them.
+    """The weekly reconciliation from a summary and line totals that exist already.
 
-    Both inputs are already aggregated, so the join moves one row per store,
-    week and currency; a week without lines gets zero line totals.
+    The join moves one row per store, week and currency; a week without lines
+    gets zero line totals.
     """
     lt = line_totals.select("store", "week", "currency", "sku_estimated_net_line_sales",
                             "sku_discounted_line_sales")
-    j = join_null_safe(summary, lt, ["store", "week", "currency"], "left")
-    est = F.coalesce(F.col("sku_estimated_net_line_sales"), F.lit(0).cast("decimal(28,6)"))
-    disc = F.coalesce(F.col("sku_discounted_line_sales"), F.lit(0).cast("decimal(28,4)"))
-    out = (j.withColumn("sku_estimated_net_line_sales", est)
+    return _explained(join_null_safe(summary, lt, ["store", "week", "currency"], "left"), sort)
+
+
+def _explained(weeks: DataFrame, sort: bool) -> DataFrame:
+    est = F.coalesce(F.col("sku_estimated_net_line_sales").cast("decimal(28,6)"), F.lit(0).cast("decimal(28,6)"))
+    disc = F.coalesce(F.col("sku_discounted_line_sales").cast("decimal(28,4)"), F.lit(0).cast("decimal(28,4)"))
+    out = (weeks.withColumn("sku_estimated_net_line_sales", est)
            .withColumn("sku_discounted_line_sales", disc)
            .withColumn("difference_current_total_vs_sku_net",
-                       F.col("current_net_sales") - F.col("sku_estimated_net_line_sales"))
+                       F.col("current_net_sales").cast("decimal(28,4)") - F.col("sku_estimated_net_line_sales"))
            .withColumn("explanation", F.lit(EXPLANATION)))
     out = conform(out, schema.WEEKLY_RECONCILIATION)
     return out.orderBy("store", "week", F.asc_nulls_last("currency")) if sort else out

@@ -10,9 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide import schema
 from ordertide.operators import analytics, baskets, coverage, extraction, facts, models, quality, refund_timing, reports, versions
-from ordertide.operators.common import conform
 from ordertide.operators.documents import current_versions
 from ordertide.sources import pages as pages_ops
 from ordertide.sources import tables
@@ -49,22 +47,14 @@ def weekly_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weekly_line_totals(line_audit(spark, data_dir))
 
 
-def _both_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Order and line fact tables from one shared plan of typed current orders.
-
-    Both sides read the same subplan, so Spark parses the documents and
-    shuffles them for the version choice once and reuses the exchange.
-    """
-    current = facts.current_orders(tables.shop_orders(spark, data_dir), tables.store_configs(spark, data_dir),
-                                   with_lines=True)
-    return conform(current, schema.ORDER_AUDIT), conform(facts.line_facts(current), schema.LINE_AUDIT)
+def _orders_with_line_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = facts.current_orders(tables.shop_orders(spark, data_dir), tables.store_configs(spark, data_dir), with_lines=True)
+    return facts.with_line_sums(current)
 
 
 def weekly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly summary next to weekly line totals, with the gap between them explained."""
-    orders, lines = _both_facts(spark, data_dir)
-    summary = reports.weekly_summary(orders, sort=False)
-    return reports.weekly_reconciliation(summary, reports.weekly_line_totals(lines))
+    return reports.orders_reconciliation(_orders_with_line_sums(spark, data_dir))
 
 
 def _orders(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -160,8 +150,7 @@ def reconciliation_gap_outliers(spark: SparkSession, data_dir: str) -> DataFrame
 
 def reconciliation_gap_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconciliation gap split into shipping, current tax and a residual."""
-    orders, lines = _both_facts(spark, data_dir)
-    return analytics.reconciliation_gap_breakdown(orders, reports.weekly_line_totals(lines))
+    return analytics.reconciliation_gap_breakdown(_orders_with_line_sums(spark, data_dir))
 
 
 def order_flag_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
