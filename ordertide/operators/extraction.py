@@ -9,6 +9,8 @@ slices reported.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from ordertide.checkpoint import reliable_checkpoint
 from ordertide.functions.timefmt import parse_instant
 from ordertide.operators.common import conform
 from ordertide.operators.documents import current_versions, store_windows
-from ordertide.sources.pages import orders_in_body
+from ordertide.sources.pages import is_json, orders_in_body
 
 SERVER_ERRORS = [500, 502, 503, 504]
 MAX_ATTEMPTS = 6
@@ -86,10 +88,6 @@ def window_coverage_gaps(slices: DataFrame) -> DataFrame:
         gap_start timestamp, gap_end timestamp, gap_seconds bigint""")
 
 
-def is_valid_json(body: Column) -> Column:
-    return F.get_json_object(body, "$").isNotNull()
-
-
 def api_response_audit(pages: DataFrame) -> DataFrame:
     """Per store and sync: responses by outcome, distinct URLs and URLs never fetched successfully."""
     status = F.col("http_status")
@@ -99,7 +97,7 @@ def api_response_audit(pages: DataFrame) -> DataFrame:
         F.count_if(status == 429).alias("rate_limited"),
         F.count_if(status.isin(SERVER_ERRORS)).alias("server_errors"),
         F.count_if((status >= 400) & (status != 429) & ~status.isin(SERVER_ERRORS)).alias("other_errors"),
-        F.count_if(ok & ~is_valid_json(F.col("body"))).alias("invalid_bodies"),
+        F.count_if(ok & ~F.coalesce(is_json(F.col("body")), F.lit(False))).alias("invalid_bodies"),
         F.max("attempt").alias("max_attempt"))
     agg = per_url.groupBy("store", "sync_id").agg(
         *[F.sum(c).alias(c) for c in ["responses", "ok", "rate_limited", "server_errors", "other_errors",
@@ -161,54 +159,64 @@ def next_link(link_header: Column) -> Column:
     return F.when(first.isNotNull(), F.regexp_extract(first, r"<([^>]*)>", 1))
 
 
-def page_chain_walk(pages: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def page_chain_walk(pages: DataFrame) -> DataFrame:
     """Follow each slice's cursor chain from its first page through the ``next`` links.
 
-    The walk advances every open chain by one page per step with a join
-    against the successful pages of the same store and sync; it stops when
-    no chain is open. Lineage is cut with a reliable checkpoint every few
-    steps, so long chains do not grow the plan.
+    Every page first knows the page behind it; then, in each round, it takes
+    over what that page knows and so sees twice as far. The number of rounds
+    grows with the logarithm of the longest chain. A round in which no chain
+    ends leaves only chains that run in circles, which are walked page by page.
     """
     ok = pages.filter(F.col("http_status") == 200).select(
         "page_id", "store", "sync_id", "request_url", "attempt",
-        next_link(F.col("link_header")).alias("next_url"), orders_in_body("body").alias("orders_in_body"))
-    w = Window.partitionBy("store", "sync_id", "request_url").orderBy(F.desc("attempt"), F.desc("page_id"))
-    index = (ok.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") == 1)
-             .select(F.col("store").alias("n_store"), F.col("sync_id").alias("n_sync"), F.col("request_url").alias("want"), F.col("page_id").alias("n_page"),
-                     F.col("next_url").alias("n_next"), F.col("orders_in_body").alias("n_orders")))
-    index = reliable_checkpoint(index)  # narrow, and read in every step
-    state = ok.filter(F.col("request_url").contains("created_at_min=")).select(
-        "store", "sync_id", F.col("page_id").alias("first_page_id"), F.lit(1).alias("pages"),
-        F.col("orders_in_body").alias("orders"), F.col("page_id").alias("last_page_id"),
-        F.array(F.col("request_url")).alias("visited"), "next_url",
-        F.lit(None).cast("string").alias("ends"), F.lit(None).cast("string").alias("missing_url"))
-    step = 0
+        next_link(F.col("link_header")).alias("next_url"), orders_in_body("body").alias("orders"))
+    # The answer that counts for each URL, and the page its link leads to. Narrow, and read in every round.
+    ok = reliable_checkpoint(ok)
+    row = F.struct("attempt", "page_id", "next_url", "orders")
+    index = ok.groupBy("store", "sync_id", "request_url").agg(F.max(row).alias("r")).select("store", "sync_id", "request_url", "r.page_id", "r.next_url", "r.orders")
+    targets = index.select("store", "sync_id", F.col("request_url").alias("next_url"), F.col("page_id").alias("to"))
+    ends = F.when(F.col("next_url").isNull(), "complete").when(F.col("to").isNull(), "broken")
+    seen = reliable_checkpoint(index.join(targets, ["store", "sync_id", "next_url"], "left").select(
+        "page_id", "to", F.lit(1).alias("pages"), "orders", F.col("page_id").alias("last_page_id"), ends.alias("ends"),
+        F.when(F.col("to").isNull(), F.col("next_url")).alias("missing_url")))
+    open_before = None
+    while (still_open := seen.filter("ends is null").count()) and still_open != open_before:
+        further = seen.select(F.col("page_id").alias("to"), *[F.col(c).alias(f"b_{c}") for c in seen.columns if c != "page_id"])
+        behind = F.col("b_pages").isNotNull()
+        seen = reliable_checkpoint(seen.join(further, "to", "left").select(
+            "page_id", F.col("b_to").alias("to"), (F.col("pages") + F.coalesce("b_pages", F.lit(0))).alias("pages"),
+            (F.col("orders") + F.coalesce("b_orders", F.lit(0))).alias("orders"),
+            *[F.when(behind, F.col(f"b_{c}")).otherwise(F.col(c)).alias(c) for c in ("last_page_id", "ends", "missing_url")]))
+        open_before = still_open
+    first = ok.filter(F.col("request_url").contains("created_at_min="))
+    found = first.select("store", "sync_id", "page_id").join(seen.filter("ends is not null"), "page_id").withColumnRenamed("page_id", "first_page_id")
+    # Also the rare first pages whose URL was answered once more later.
+    rest = first.join(found.select(F.col("first_page_id").alias("page_id")), "page_id", "left_anti")
+    if not rest.isEmpty():
+        found = found.drop("to").unionByName(_walked(rest, index))
+    return conform(found, """store string, sync_id bigint, first_page_id bigint, pages int, orders bigint,
+        last_page_id bigint, ends string, missing_url string""")
+
+
+def _walked(first: DataFrame, index: DataFrame) -> DataFrame:
+    """Chains from the pages ``first``, one page a step, until a URL comes up again or the chain ends."""
+    following = index.select(F.col("store").alias("n_store"), F.col("sync_id").alias("n_sync"), F.col("request_url").alias("want"),
+                             F.col("page_id").alias("n_page"), F.col("next_url").alias("n_next"), F.col("orders").alias("n_orders"))
+    none = F.lit(None).cast("string")
+    state = first.select("store", "sync_id", F.col("page_id").alias("first_page_id"), F.lit(1).alias("pages"), "orders",
+                         F.col("page_id").alias("last_page_id"), F.array("request_url").alias("visited"), "next_url", none.alias("ends"), none.alias("missing_url"))
     while True:
-        open_ = F.col("ends").isNull()
-        closing = (F.when(F.col("next_url").isNull(), F.lit("complete"))
-                   .when(F.array_contains(F.col("visited"), F.col("next_url")), F.lit("cycle")))
-        state = state.withColumn("ends", F.when(open_, closing).otherwise(F.col("ends")))
-        done, active = state.filter(F.col("ends").isNotNull()), state.filter(F.col("ends").isNull())
-        j = active.join(index, (F.col("store") == F.col("n_store")) & (F.col("sync_id") == F.col("n_sync"))
-                        & (F.col("next_url") == F.col("want")), "left")
+        closing = F.when(F.col("next_url").isNull(), "complete").when(F.array_contains("visited", F.col("next_url")), "cycle")
+        state = state.withColumn("ends", F.coalesce("ends", closing))
+        done, active = state.filter("ends is not null"), state.filter("ends is null")
         found = F.col("n_page").isNotNull()
-        advanced = j.select(
-            "store", "sync_id", "first_page_id",
-            F.when(found, F.col("pages") + 1).otherwise(F.col("pages")).alias("pages"),
-            F.when(found, F.col("orders") + F.col("n_orders")).otherwise(F.col("orders")).alias("orders"),
-            F.when(found, F.col("n_page")).otherwise(F.col("last_page_id")).alias("last_page_id"),
-            F.when(found, F.array_append(F.col("visited"), F.col("next_url"))).otherwise(F.col("visited")).alias("visited"),
-            F.when(found, F.col("n_next")).otherwise(F.col("next_url")).alias("next_url"),
-            F.when(found, F.lit(None).cast("string")).otherwise(F.lit("broken")).alias("ends"),
-            F.when(found, F.lit(None).cast("string")).otherwise(F.col("next_url")).alias("missing_url"))
-        state = done.unionByName(advanced)
-        step += 1
-        if step % checkpoint_every == 0:
-            state = reliable_checkpoint(state)
-        if state.filter(F.col("ends").isNull()).isEmpty():
-            break
-    return conform(state, """store string, sync_id bigint, first_page_id bigint, pages int, orders bigint,
-        last_page_id bigint, ends string, missing_url string""")
+        advanced = active.join(following, (F.col("store") == F.col("n_store")) & (F.col("sync_id") == F.col("n_sync")) & (F.col("next_url") == F.col("want")), "left").select(
+            "store", "sync_id", "first_page_id", (F.col("pages") + found.cast("int")).alias("pages"), (F.col("orders") + F.coalesce("n_orders", F.lit(0))).alias("orders"),
+            F.coalesce("n_page", "last_page_id").alias("last_page_id"), F.when(found, F.array_append("visited", F.col("next_url"))).otherwise(F.col("visited")).alias("visited"),
+            F.when(found, F.col("n_next")).otherwise(F.col("next_url")).alias("next_url"), F.when(~found, "broken").alias("ends"), F.when(~found, F.col("next_url")).alias("missing_url"))
+        state = reliable_checkpoint(done.unionByName(advanced))
+        if state.filter("ends is null").isEmpty():
+            return state.drop("visited", "next_url")
 
 
 def slice_count_reconciliation(slices: DataFrame, landed: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
@@ -237,44 +245,42 @@ def slice_count_reconciliation(slices: DataFrame, landed: DataFrame, bucket_seco
         landed bigint, difference bigint""")
 
 
-def extract_slice_plan(landed: DataFrame, configs: DataFrame, max_orders: int = 1000) -> DataFrame:
+def _half(t: Column, lo: Column, hi: Column) -> Column:
+    """The half of a slice that holds the instant ``t``."""
+    mid = lo + F.floor((hi - lo) / 2).cast("bigint")
+    return F.struct(F.when(t < mid, lo).otherwise(mid).alias("lo"), F.when(t < mid, mid).otherwise(hi).alias("hi"))
+
+
+def extract_slice_plan(landed: DataFrame, configs: DataFrame, max_orders: int = 1000, levels: int = 12) -> DataFrame:
     """Split each store's window into slices by repeated halving until each holds at most ``max_orders``.
 
-    Works level by level: only orders inside slices that must still be split
-    take part in the next level, where each moves to the half holding its
-    instant and one aggregation counts the halves (empty halves count 0). A
-    slice lasting one second or less is never split. The number of levels
-    grows with the logarithm of orders per slice. Each level's orders and
-    slices are materialised with a reliable checkpoint, so a level never
-    recomputes the ones before it and the plan stays small.
+    Orders are counted once in the smallest slices that ``levels`` halvings
+    give; larger slices add these counts up. Only where one of the smallest
+    slices still holds too many, its orders are counted again, ``levels``
+    halvings further down. A slice lasting one second or less is never split.
     """
     orders = current_versions(landed.select("store", "name", "sync_id", "created_at")).dropDuplicates(["store", "name"])
-    win = store_windows(configs).select(
-        "store", F.unix_micros("window_start_utc").alias("lo"), F.unix_micros("window_end_excl").alias("hi"))
-    active = (orders.join(win, "store").withColumn("t", F.unix_micros(parse_instant("created_at")))
-              .filter((F.col("t") >= F.col("lo")) & (F.col("t") < F.col("hi"))).select("store", "t", "lo", "hi"))
-    counts = active.groupBy("store", "lo", "hi").agg(F.count(F.lit(1)).alias("orders"))
-    nodes = win.join(counts, ["store", "lo", "hi"], "left").withColumn("orders", F.coalesce(F.col("orders"), F.lit(0)))
-    active, nodes = reliable_checkpoint(active), reliable_checkpoint(nodes)
-    must_split = (F.col("orders") > max_orders) & (F.col("hi") - F.col("lo") > 1_000_000)
-    mid = F.col("lo") + F.floor((F.col("hi") - F.col("lo")) / 2).cast("bigint")
-    final = None
+    times = reliable_checkpoint(orders.select("store", F.unix_micros(parse_instant("created_at")).alias("t")).groupBy("store", "t").agg(F.count("*").alias("n")))
+    roots = store_windows(configs).select("store", F.unix_micros("window_start_utc").alias("lo"), F.unix_micros("window_end_excl").alias("hi"))
+    active = times.join(roots, "store").where("t >= lo and t < hi")
+    steps, slices = F.sequence(F.lit(1), F.lit(levels)), []
+    must_split = (F.coalesce("orders", F.lit(0)) > max_orders) & (F.col("hi") - F.col("lo") > 1_000_000)
     while True:
-        keep = nodes.filter(~must_split)
-        final = keep if final is None else final.unionByName(keep)
-        split = nodes.filter(must_split).select("store", "lo", "hi")
-        if split.isEmpty():
+        smallest = F.aggregate(steps, F.struct("lo", "hi"), lambda s, _: _half(F.col("t"), s["lo"], s["hi"]))
+        placed = active.withColumn("cell", smallest)
+        cells = placed.groupBy("store", "lo", "hi", F.col("cell.lo").alias("cell")).agg(F.sum("n").alias("n"))
+        above = F.aggregate(steps, F.array(F.struct("lo", "hi")), lambda path, _: F.array_append(path, _half(F.col("cell"), F.element_at(path, -1)["lo"], F.element_at(path, -1)["hi"])))
+        each = cells.select("store", F.posexplode(above).alias("level", "s"), "n").groupBy("store", "level", "s.lo", "s.hi").agg(F.sum("n").alias("orders"))
+        counted = reliable_checkpoint(each)
+        split = counted.where(must_split & (F.col("level") < levels))
+        mid = F.col("lo") + F.floor((F.col("hi") - F.col("lo")) / 2).cast("bigint")
+        halves = split.select("store", (F.col("level") + 1).alias("level"), F.explode(F.array(F.struct("lo", mid.alias("hi")), F.struct(mid.alias("lo"), "hi"))).alias("s")).select("store", "level", "s.*")
+        nodes = reliable_checkpoint(roots.select("store", F.lit(0).alias("level"), "lo", "hi").unionByName(halves).join(counted, ["store", "level", "lo", "hi"], "left"))
+        slices.append(nodes.where(~must_split))
+        roots = nodes.where(must_split & (F.col("level") == levels)).select("store", "lo", "hi")
+        if roots.isEmpty():
             break
-        active = active.join(split, ["store", "lo", "hi"], "left_semi")
-        active = active.select("store", "t", F.when(F.col("t") < mid, F.col("lo")).otherwise(mid).alias("lo"),
-                               F.when(F.col("t") < mid, mid).otherwise(F.col("hi")).alias("hi"))
-        halves = split.select("store", F.explode(F.array(
-            F.struct(F.col("lo").alias("lo"), mid.alias("hi")),
-            F.struct(mid.alias("lo"), F.col("hi").alias("hi")))).alias("c")).select("store", "c.lo", "c.hi")
-        counts = active.groupBy("store", "lo", "hi").agg(F.count(F.lit(1)).alias("orders"))
-        nodes = halves.join(counts, ["store", "lo", "hi"], "left").withColumn(
-            "orders", F.coalesce(F.col("orders"), F.lit(0)))
-        active, nodes = reliable_checkpoint(active), reliable_checkpoint(nodes)
-    out = final.select("store", F.timestamp_micros("lo").alias("slice_start"),
-                       F.timestamp_micros("hi").alias("slice_end"), "orders")
-    return conform(out, "store string, slice_start timestamp, slice_end timestamp, orders bigint")
+        active = reliable_checkpoint(placed.select("store", "t", "n", "cell.*").join(roots, ["store", "lo", "hi"], "left_semi"))
+    every = reduce(DataFrame.unionAll, slices)
+    return conform(every.select("store", F.timestamp_micros("lo").alias("slice_start"), F.timestamp_micros("hi").alias("slice_end"), F.coalesce("orders", F.lit(0)).alias("orders")),
+                   "store string, slice_start timestamp, slice_end timestamp, orders bigint")

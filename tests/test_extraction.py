@@ -196,3 +196,31 @@ def test_response_audit_counts(pages):
 
 def test_data_folder_exists(medium_dir):
     assert os.path.exists(os.path.join(medium_dir, "extract_slices.parquet"))
+
+
+def test_slices_that_stay_full_are_split_further_down(spark, small_dir):
+    shop, cfg = tables.shop_orders(spark, small_dir), tables.store_configs(spark, small_dir)
+    want = sorted(map(tuple, extraction.extract_slice_plan(shop, cfg, max_orders=5, levels=30).collect()))
+    assert sorted(map(tuple, extraction.extract_slice_plan(shop, cfg, max_orders=5, levels=3).collect())) == want
+
+
+def test_long_chains_and_circles_end_where_they_should(spark):
+    # Made-up pages: a chain of 37, one that breaks after 5, and one that turns in a circle.
+    def page(i, url, following, body='{"orders": [1, 2]}'):
+        return i, "s", 1, url, 1, 200, f'<{following}>; rel="next"' if following else None, body
+
+    first = "u?created_at_min="
+    rows = [page(i, f"{first}a" if i == 0 else f"a{i}", f"a{i + 1}" if i < 36 else None) for i in range(37)]
+    rows += [page(100 + i, f"{first}b" if i == 0 else f"b{i}", f"b{i + 1}") for i in range(5)]
+    rows += [page(200 + i, f"{first}c" if i == 0 else f"c{i}", f"c{i + 1}" if i < 6 else "c3") for i in range(7)]
+    pages = spark.createDataFrame(rows, "page_id long, store string, sync_id long, request_url string, attempt int, http_status int, link_header string, body string")
+    got = {r.first_page_id: tuple(r)[3:] for r in extraction.page_chain_walk(pages).collect()}
+    assert got == {0: (37, 74, 36, "complete", None), 100: (5, 10, 104, "broken", "b5"), 200: (7, 14, 206, "cycle", None)}
+
+
+def test_every_kind_of_invalid_body_counts(spark):
+    # Made-up bodies: cut off, followed by text, with single quotes, and two good ones.
+    bodies = ['{"orders": [', '{"orders": []} and more', "{'orders': []}", "{}", '{"orders": []}']
+    pages = spark.createDataFrame([("s", 1, f"u{i}", 1, 200, b) for i, b in enumerate(bodies)],
+                                  "store string, sync_id long, request_url string, attempt int, http_status int, body string")
+    assert extraction.api_response_audit(pages).first().invalid_bodies == 3
