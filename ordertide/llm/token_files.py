@@ -219,7 +219,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
                         [file.docs["doc_id"].slice(a, b - a).combine_chunks(), pa.array(ends[a:b] + row["before"]), pa.array(np.diff(own)), pa.array(sums, pa.int64())],
                         ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return (placed.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
+    tasks = max(1, files.count())  # a file holds what one task wrote; rows this small would otherwise all meet in one task
+    return placed.repartition(tasks, "path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:

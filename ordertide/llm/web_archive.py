@@ -29,6 +29,7 @@ from ordertide.llm.common import on_workers, small_batches, stored, table, work_
 
 INDEX_BLOCK = 1000  # captures in a compressed index block
 ARCHIVE_BYTES = 256 << 20
+TASK_BYTES = 8 << 20  # of compressed records that one task reads back
 MAX_INDEX_FILES = 100_000
 CAPTURE = "key string, page_id long, file string, offset long, length long"
 
@@ -202,8 +203,11 @@ def look_up(keys: DataFrame, index: DataFrame) -> DataFrame:
     return routed.repartitionByRange("path", "key").sortWithinPartitions("path", "key").mapInArrow(search, CAPTURE)
 
 
-def read_records(captures: DataFrame) -> DataFrame:
-    """The record behind each capture, by one range read each."""
+def read_records(captures: DataFrame, total_bytes: int | None = None) -> DataFrame:
+    """The record behind each capture, by one range read each.
+
+    ``total_bytes`` of records to read decide the number of tasks; without it Spark does, by the small size of the captures' own rows.
+    """
     def read(batches):
         path, file = None, None
         for batch in batches:
@@ -214,7 +218,8 @@ def read_records(captures: DataFrame) -> DataFrame:
                 found.append(parse_record(zlib.decompress(file.read_at(row["length"], row["offset"]), 31)))
             yield pa.RecordBatch.from_pylist(found, pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())]))
 
-    ordered = captures.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    tasks = () if total_bytes is None else (total_bytes // TASK_BYTES + 1,)
+    ordered = captures.repartitionByRange(*tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
@@ -222,4 +227,5 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, index the captures, and read every record back through the index."""
     folder = work_folder(spark, "web-archive")
     captures = write_archives(table(spark, data_dir, "pages"), folder)
-    return read_records(look_up(captures.select("key"), write_index(captures, folder)))
+    total = captures.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    return read_records(look_up(captures.select("key"), write_index(captures, folder)), total)
