@@ -21,15 +21,17 @@ from ordertide.llm.common import on_workers, stored, table
 SCALE = 1024
 BLOCK_ROWS = 1 << 14
 QUERY_ROWS = 1 << 12
-LARGEST = float(1 << 28)  # of a quantised component in the index, so that scores fit 64 bits
+LARGEST_SCORE = float(1 << 61)  # of vectors in the index, so that scores and the sums on the way to them fit 64 bits
 
 
 def _fits(scale: int) -> Column:
-    return F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double") * scale) < LARGEST, F.lit(False)))
+    """Whether all components are so small that no score of two such vectors of this length exceeds ``LARGEST_SCORE``."""
+    largest = F.sqrt(F.lit(LARGEST_SCORE) / F.greatest(F.size("embedding"), F.lit(1)))
+    return F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double") * scale) < largest, F.lit(False)))
 
 
 def quantised(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
-    """``vec_id`` and the integers floor(scale * x) of vectors whose components are all below 2**28 after scaling.
+    """``vec_id`` and the integers floor(scale * x) of vectors whose components are small enough for the index.
 
     Rows with a null id, vector or component take no part.
     """

@@ -65,3 +65,13 @@ def test_large_components_take_part_on_both_sides(spark):
         vector_search.nearest(table, asked, 5).collect()
     with pytest.raises(Exception, match="does not fit 64 bits"):
         vector_search.nearest(table, table.where("vec_id = 2"), 1).collect()
+
+
+def test_long_vectors_of_large_components_never_overflow(spark):
+    def vectors(*values):
+        return spark.createDataFrame([(i, [v] * 512) for i, v in enumerate(values)], "vec_id long, embedding array<double>")
+
+    near = vector_search.nearest(vectors(1e5, 1.2e5, 1.1e5), vectors(1e5), 2).collect()
+    assert [(r.rank, r.vec_id, r.score) for r in sorted(near, key=lambda r: r.rank)] == [(1, 1, 512 * 102400000 * 122880000), (2, 2, 512 * 102400000 * 112640000)]
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        vector_search.nearest(vectors(2.5e5, 2.5e5, 1.0), vectors(2.5e5), 2).collect()
