@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm.common import extended, on_workers, packed, small_batches, stored, table, unpacked
-from ordertide.llm.word_hash import BYTE_HASHES, mixed, runs, word_hashes
+from ordertide.llm.word_hash import BYTE_HASHES, distinct, mixed, runs_at, word_hashes
 
 WORD_BITS = 20
 WORDS = 1 << WORD_BITS
-BEGINNINGS = (5, 6, 7, 8)  # bytes; inflected and compound words share them
+BEGINNINGS = np.array([5, 6, 7, 8])  # bytes; inflected and compound words share them
 TELLING = 10.0  # least chi-squared statistic between a word and the label
 ROUNDS = 3
 CONFIDENT = 0.97  # share of right judgements on held-out labels from which a score counts as confident
@@ -41,10 +41,10 @@ def _distinct_words(texts: list[str]) -> list[np.ndarray]:
     found = []
     for text, words in zip(plain, word_hashes(plain)):
         data = np.frombuffer(b" " + text + b" ", np.uint8)
-        space = data <= 32
-        starts, ends = np.flatnonzero(space[:-1] & ~space[1:]), np.flatnonzero(~space[:-1] & space[1:])
-        parts = [runs(BYTE_HASHES[data], n + 1)[starts[ends - starts >= n]] + np.uint64(n) for n in BEGINNINGS]
-        found.append(np.unique(mixed(np.concatenate([words, *parts])) >> np.uint64(64 - WORD_BITS)).astype(np.int32))
+        edges = np.flatnonzero(np.diff(data <= 32))  # before and at the end of each word, in turn
+        which, word = np.nonzero(edges[1::2] - edges[::2] >= BEGINNINGS[:, None])
+        beginnings = runs_at(BYTE_HASHES[data], edges[::2][word], BEGINNINGS[which] + 1) + BEGINNINGS[which].astype(np.uint64)
+        found.append(distinct((mixed(np.concatenate([words, beginnings])) >> np.uint64(64 - WORD_BITS)).astype(np.int32)))
     return found
 
 
@@ -56,7 +56,7 @@ def _layout(texts: list[str]) -> np.ndarray:
         if len(words):
             counts = np.bincount(data, minlength=256)
             again = (words[1:] == words[:-1]).mean() if len(words) > 1 else 0
-            row[:] = [np.log1p(len(data)), len(data) / len(words), len(np.unique(words)) / len(words) ** 0.9, again, *(counts[k].sum() / len(data) for k in _KINDS)]
+            row[:] = [np.log1p(len(data)), len(data) / len(words), len(distinct(words)) / len(words) ** 0.9, again, *(counts[k].sum() / len(data) for k in _KINDS)]
     return out
 
 

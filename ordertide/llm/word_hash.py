@@ -25,12 +25,26 @@ _FOLDED = BYTE_HASHES.copy()
 _FOLDED[65:91] = BYTE_HASHES[97:123]
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def _computed_powers(base: int, n: int) -> np.ndarray:
     out = np.full(n + 1, base, np.uint64)
     out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
+_SHORT = {base: _computed_powers(base, 1 << 15) for base in (_BASE, _INVERSE)}
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """Powers 0 to ``n``; those for short texts are computed once."""
+    return _SHORT[base][:n + 1] if n < len(_SHORT[base]) else _computed_powers(base, n)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for the few of one text much faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.concatenate([np.ones(min(len(values), 1), bool), values[1:] != values[:-1]])]
+
+
 def runs(values: np.ndarray, width: int) -> np.ndarray:
     """A hash of each ``width`` neighbouring values."""
     if len(values) < width:
@@ -39,6 +53,12 @@ def runs(values: np.ndarray, width: int) -> np.ndarray:
     return mixed((total[width:] - total[:-width]) * _powers(_INVERSE, len(values) - width))
 
 
+def runs_at(values: np.ndarray, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """The hashes of :func:`runs` for the runs of these ``widths`` at these ``starts`` only."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _powers(_BASE, len(values))[:-1], dtype=np.uint64)])
+    return mixed((total[starts + widths] - total[starts]) * _powers(_INVERSE, len(values))[starts])
+
+
 def word_hashes(texts: list[str | bytes | None], lower: bool = False) -> Iterator[np.ndarray]:
     """Per text a hash of each word; words end at space and the characters 9 to 13.
 
