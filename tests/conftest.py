@@ -16,6 +16,8 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "America/New_York")
+               # One file per micro-batch, so that streams run over several.
+               .config("ordertide.stream.bytes_per_batch", "1")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .getOrCreate())
