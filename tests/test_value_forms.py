@@ -55,3 +55,14 @@ def test_bodies_must_be_one_json_value(spark):
     bodies = ['{"orders": []}', '{"orders": []} trailing', "{'orders': []}", '{"orders": [', "{}"]
     pages = spark.createDataFrame([_page(i, "u", None, b) for i, b in enumerate(bodies)], PAGES)
     assert {r.page_id: r.reason for r in page_quarantine(pages).collect()} == dict.fromkeys((1, 2, 3), "invalid_json")
+
+
+def test_complete_times_read_like_those_that_need_repair(spark):
+    complete = ["2025-01-05T10:00:07Z", "2025-01-05T10:00:07.25+01:00", "2025-02-30T10:00:07Z", "2025-01-05T25:00:07-05:00", None]
+
+    def micros(c):
+        return F.unix_micros(parse_instant(c))
+
+    found = _values(spark, complete, micros)
+    assert found == [1736071207000000, 1736067607250000, None, None, None]
+    assert found == _values(spark, [t and f" {t}\n" for t in complete], micros)
