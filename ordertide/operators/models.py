@@ -34,7 +34,16 @@ def order_features(order_audit: DataFrame, line_audit: DataFrame) -> DataFrame:
     # An order that is in the table several times has each of its lines as often.
     copies = order_audit.groupBy("store", "order_name", "week").agg(F.count(F.lit(1)).alias("copies"))
     lines = lines.join(copies, ["store", "order_name", "week"]).withColumn("line_count", F.col("line_count") / F.col("copies"))
-    o = order_audit.join(lines.drop("copies"), ["store", "order_name", "week"], "left")
+    return _features(order_audit.join(lines.drop("copies"), ["store", "order_name", "week"], "left"))
+
+
+def features_of_orders(orders: DataFrame) -> DataFrame:
+    """The rows of :func:`order_features` from typed orders that carry the SKUs of their lines as ``line_skus``; nothing is joined."""
+    skus = F.transform("line_skus", lambda sku: F.coalesce(sku, F.lit("")))
+    return _features(orders.withColumns({"line_count": F.size("line_skus"), "distinct_skus": F.size(F.array_distinct(skus))}))
+
+
+def _features(o: DataFrame) -> DataFrame:
     local = F.to_timestamp_ntz(F.col("created_at_paris"))
     gross = F.col("gross_total").cast("double")
     return o.select(
@@ -54,6 +63,11 @@ def order_features(order_audit: DataFrame, line_audit: DataFrame) -> DataFrame:
 
 def refund_propensity(order_audit: DataFrame, line_audit: DataFrame, holdout_weeks: int = 8,
                       reg_param: float = 0.01) -> DataFrame:
+    """:func:`scored_orders` from order and line fact tables that exist already."""
+    return scored_orders(order_features(order_audit, line_audit), holdout_weeks, reg_param)
+
+
+def scored_orders(features: DataFrame, holdout_weeks: int = 8, reg_param: float = 0.01) -> DataFrame:
     """Train on older weeks, score the last ``holdout_weeks`` weeks of each store.
 
     Returns the held-out orders with their label and predicted probability of
@@ -61,7 +75,7 @@ def refund_propensity(order_audit: DataFrame, line_audit: DataFrame, holdout_wee
     the model never saw.
     """
     # The features feed several fits; materialising them once keeps each fit from re-deriving them.
-    feats = reliable_checkpoint(order_features(order_audit, line_audit))
+    feats = reliable_checkpoint(features)
     last = feats.groupBy("store").agg(F.max("week").alias("last_week"))
     # One row per store, so it is broadcast.
     feats = feats.join(F.broadcast(last), "store").withColumn(

@@ -68,3 +68,11 @@ def test_repeated_orders_keep_their_line_count(spark):
     docs, cfg = golden.documents(spark, text=once + "\n" + once), golden.configs(spark)
     features = models.order_features(facts.order_audit(docs, cfg), facts.line_audit(docs, cfg)).collect()
     assert features and {r.line_count for r in features} == {1.0}
+
+
+def test_features_read_from_orders_equal_those_joined_from_lines(spark):
+    once = _orders(5)
+    docs, cfg = golden.documents(spark, text=once + "\n" + once).unionByName(golden.documents(spark)), golden.configs(spark)
+    joined = models.order_features(facts.order_audit(docs, cfg), facts.line_audit(docs, cfg))
+    orders = facts.current_orders(docs.withColumn("line_skus", F.col("line_items")["sku"]), cfg, keep=("line_skus",))
+    assert sorted(map(repr, models.features_of_orders(orders).collect())) == sorted(map(repr, joined.collect()))
