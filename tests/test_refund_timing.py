@@ -80,6 +80,19 @@ def test_pairs_of_skus_count_baskets_not_lines(spark):
     assert [tuple(r) for r in baskets.skus_bought_together(df).collect()] == [("a", "x", "y", 3, 5, 3, 6, 3 * 6 / 15)]
 
 
+def test_lines_are_read_once_for_baskets(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(sku):
+        read.add(1)
+        return sku
+
+    lines = spark.createDataFrame([("a", f"#{n}", s) for n in range(4) for s in "xyz"], "store string, order_name string, sku string")
+    pairs = baskets.skus_bought_together(lines.withColumn("sku", F.udf(seen, "string").asNondeterministic()("sku")))
+    assert sorted((r.sku_a, r.sku_b, r.orders_together) for r in pairs.collect()) == [("x", "y", 4), ("x", "z", 4), ("y", "z", 4)]
+    assert read.value == 12
+
+
 def test_weeks_are_complete_only_where_slices_leave_no_gap(spark, configs):
     rows = [("a", 1, 0, 1, "done", "2024-12-31 23:00:00", "2025-01-19 23:00:00"), ("a", 2, 0, 1, "failed", "2024-12-31 23:00:00", "2025-01-06 00:00:00"),
             ("a", 2, 0, 2, "done", "2024-12-31 23:00:00", "2025-01-06 00:00:00"), ("a", 2, 1, 1, "done", "2025-01-05 00:00:00", "2025-01-12 22:59:59"),
