@@ -197,3 +197,13 @@ def test_rename_timeline_matches_brute_force(lines):
             for title, t in titles:
                 want[(store, sku, title)] = (titles.ngroups, t.week.min(), t.week.max(), len(t))
     assert got == want and want
+
+
+def test_rows_of_few_orders_are_counted_exactly(spark):
+    # Made-up lines: the k-th SKU is in 15 * k orders.
+    ids = spark.range(1, 21).select(F.concat(F.lit("sku"), F.col("id")).alias("sku"), F.col("id").alias("k"),
+                                    F.explode(F.sequence(F.lit(1), F.col("id") * 15)).alias("n"))
+    rows = ids.select(F.lit("s").alias("store"), F.lit("2025-01-06").cast("date").alias("week"), F.lit("EUR").alias("currency"), "sku",
+                      F.lit("Tee").alias("product_title"), F.lit("").alias("variant_title"), (F.col("k") * 1000 + F.col("n")).alias("order_id"))
+    got = {r.sku: r.approx_orders for r in analytics.sku_order_reach_approx(rows).collect()}
+    assert got == {f"sku{k}": 15 * k for k in range(1, 21)}
