@@ -22,7 +22,7 @@ from ordertide.operators.versions import current_documents
 from ordertide.schema import DOCUMENT_COLUMNS
 from ordertide.sinks import reports as sink
 from ordertide.sources import tables
-from ordertide.sources.landed import landed_documents
+from ordertide.sources.landed import decoded_once, landed_from_table
 
 ORDERS, QUARANTINE = "orders", "quarantined_orders"
 
@@ -47,5 +47,6 @@ def merge_orders(landed: DataFrame, configs: DataFrame, table_dir: str) -> DataF
 
 def current_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed syncs of a data folder merged into new tables in the checkpoint folder."""
-    landed = landed_documents(tables.shop_orders(spark, data_dir), tables.order_pages(spark, data_dir))
+    documents, _ = decoded_once(tables.order_pages(spark, data_dir))
+    landed = landed_from_table(tables.shop_orders(spark, data_dir)).unionByName(documents)
     return merge_orders(landed, tables.store_configs(spark, data_dir), os.path.join(checkpoint_dir(spark), f"current-orders-{uuid.uuid4().hex}"))
