@@ -12,14 +12,16 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections.abc import Callable
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ordertide.llm.common import on_workers, packed, small_batches, stored, table, unpacked
+from ordertide.llm.common import extended, on_workers, packed, small_batches, stored, table, unpacked
 from ordertide.llm.word_hash import runs, word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -108,13 +110,11 @@ def locate(words: list[list[str]], ids: list[int], passages: dict[int, list[tupl
     return [np.cumsum(marks)[:-1] > 0 for marks in removed]
 
 
-def repeated_words(documents: DataFrame, window: int = 50) -> DataFrame:
-    """``documents`` with ``removed``: for each word of the text whether it lies in a repeated passage.
+def finished_words(documents: DataFrame, window: int, finish: Callable[[pa.RecordBatch], pa.RecordBatch], result: Callable[[StructType], StructType]) -> DataFrame:
+    """What ``finish`` makes of the rows of :func:`repeated_words`, a few at a time; ``result`` makes its schema from theirs.
 
-    A passage is a run of ``window`` words, compared as written, that also
-    starts in a document with a smaller ``doc_id``; all are judged on the input.
-    Null, empty and shorter texts lose nothing, nor do rows without ``doc_id``.
-    Rows that share a ``doc_id`` count as one document and don't repeat each other.
+    It runs in the Python worker that marks the words. A later Python step would
+    start a second worker for every task, and both would hold the texts.
     """
     spark = documents.sparkSession
     on_workers(spark)
@@ -124,7 +124,7 @@ def repeated_words(documents: DataFrame, window: int = 50) -> DataFrame:
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards))
     sharded, named = with_id.withColumn("shard", shard), with_id.select("doc_id", "text")
     found = recurring_windows(named.withColumn("shard", shard), shared_phrases(named, window).withColumn("shard", shard), window)
-    schema = own.select("*", F.array().cast("array<boolean>").alias("removed")).schema
+    schema = result(extended(own.schema, "removed array<boolean>"))
 
     def mark(docs: pa.Table, windows: pa.Table) -> pa.Table:
         ids = docs["doc_id"].to_pylist()
@@ -138,17 +138,30 @@ def repeated_words(documents: DataFrame, window: int = 50) -> DataFrame:
                 passages[name] = [(s, by_start[s]) for s in covering(np.unique(start[a:b]), window)]
         words = [WORD.findall(t or "") for t in docs["text"].to_pylist()]
         removed = locate(words, ids, passages, window)
-        return docs.drop_columns(["shard"]).append_column("removed", pa.array([r.tolist() for r in removed], pa.list_(pa.bool_())))
+        del words
+        marked = docs.drop_columns(["shard"]).append_column("removed", pa.array([r.tolist() for r in removed], pa.list_(pa.bool_())))
+        return pa.Table.from_batches([finish(batch) for batch in small_batches(marked.to_batches())])
 
     def keep(batches):
         for batch in small_batches(batches):
             removed = [[False] * len(WORD.findall(t or "")) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(removed, pa.list_(pa.bool_()))], [*batch.schema.names, "removed"])
+            yield finish(pa.RecordBatch.from_arrays([*batch.columns, pa.array(removed, pa.list_(pa.bool_()))], [*batch.schema.names, "removed"]))
 
     marked = sharded.groupBy("shard").cogroup(found.groupBy("shard")).applyInArrow(mark, schema)
     return marked.unionAll(own.where("doc_id is null").mapInArrow(keep, schema))
 
 
+def repeated_words(documents: DataFrame, window: int = 50) -> DataFrame:
+    """``documents`` with ``removed``: for each word of the text whether it lies in a repeated passage.
+
+    A passage is a run of ``window`` words, compared as written, that also
+    starts in a document with a smaller ``doc_id``; all are judged on the input.
+    Null, empty and shorter texts lose nothing, nor do rows without ``doc_id``.
+    Rows that share a ``doc_id`` count as one document and don't repeat each other.
+    """
+    return finished_words(documents, window, lambda marked: marked, lambda schema: schema)
+
+
 def without_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     """``documents`` with repeated passages cut out of ``text``; texts that lose nothing stay as they are.
 
@@ -158,33 +171,31 @@ def without_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     whatever their names, are returned as they came.
     """
     own = ["doc_id", "text"] + ["n_chars"] * ("n_chars" in documents.columns)
-    marked = repeated_words(packed(documents, *own), window)
 
-    def shorten(batches):
-        for batch in small_batches(batches):
-            texts = []
-            for text, removed in zip(batch.column("text").to_pylist(), batch.column("removed").to_pylist()):
-                texts.append(" ".join(w for w, r in zip(WORD.findall(text), removed) if not r) if any(removed) else text)
-            at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, "text", pa.array(texts, pa.string()))
-
-    hit = F.exists("removed", lambda r: r)
-    shorter = marked.mapInArrow(shorten, marked.schema).where(~hit | (F.col("text") != ""))
+    def shorten(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts, hit = [], []
+        for text, removed in zip(batch.column("text").to_pylist(), batch.column("removed").to_pylist()):
+            hit.append(any(removed))
+            texts.append(" ".join(w for w, r in zip(WORD.findall(text), removed) if not r) if hit[-1] else text)
+        columns = dict(zip(batch.schema.names, batch.columns)) | {"text": pa.array(texts, pa.string()), "hit": pa.array(hit, pa.bool_())}
+        del columns["removed"]
+        return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    shorter = finished_words(packed(documents, *own), window, shorten, lambda schema: extended(StructType(schema.fields[:-1]), "hit boolean"))
+    shorter = shorter.where(~F.col("hit") | (F.col("text") != ""))
     if "n_chars" in own:
-        shorter = shorter.withColumn("n_chars", F.when(hit, F.length("text")).otherwise(F.col("n_chars")))
+        shorter = shorter.withColumn("n_chars", F.when(F.col("hit"), F.length("text")).otherwise(F.col("n_chars")))
     return unpacked(shorter, documents, *own)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the words that lie in repeated passages of 50 words, and a digest of the rest."""
-    marked = repeated_words(table(spark, data_dir, "documents").select("doc_id", "text"))
-
-    def digest(batches):
-        for batch in small_batches(batches):
-            rows = []
-            for doc_id, text, removed in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "removed"))):
-                kept = [w for w, r in zip(WORD.findall(text or ""), removed) if not r]
-                rows.append({"doc_id": doc_id, "n_words": len(removed), "n_removed": len(removed) - len(kept), "kept_sha256": hashlib.sha256(" ".join(kept).encode()).hexdigest()})
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string())]))
-
-    return marked.mapInArrow(digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    def digest(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = []
+        for doc_id, text, removed in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "removed"))):
+            kept = [w for w, r in zip(WORD.findall(text or ""), removed) if not r]
+            rows.append({"doc_id": doc_id, "n_words": len(removed), "n_removed": len(removed) - len(kept), "kept_sha256": hashlib.sha256(" ".join(kept).encode()).hexdigest()})
+        return pa.RecordBatch.from_pylist(rows, pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string())]))
+
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    return finished_words(documents, 50, digest, lambda _: StructType.fromDDL("doc_id long, n_words long, n_removed long, kept_sha256 string"))

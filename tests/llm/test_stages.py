@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ordertide.llm.decontaminate import remove_contamination
+from ordertide.llm.repeated_passages import document_repeats, without_repeats
 
 EXTRA = ["hit", "doc_key", "kept", "shard", "removed", "accepted", "quality_score", "good", "rest", "words", "component_id", "n_words"]
 SAID = " ".join(f"said{i}" for i in range(80))
@@ -55,6 +56,17 @@ def test_later_passages_are_cut(spark, folder):
     assert all(kept[i].text == texts[i] for i in texts if i not in (61, 62))
 
 
+def test_passages_are_found_and_cut_by_one_python_worker_per_task(spark, folder):
+    def python_steps(node, above=0):
+        """The most Python steps that a task runs one behind the other."""
+        steps = 0 if "Exchange" in node.nodeName() else above + ("InArrow" in node.nodeName())
+        return max([steps, *(python_steps(node.children().apply(i), steps) for i in range(node.children().size()))])
+
+    documents = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    for found in (without_repeats(documents), document_repeats(spark, folder)):
+        assert python_steps(found._jdf.queryExecution().executedPlan().initialPlan()) == 1
+
+
 def test_benchmark_words_are_cut(spark, folder):
     kept, texts = _after(spark, folder, "benchmark decontamination")
     assert 64 not in kept and kept[63].text == "He asked: Nobody knew."
