@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import ordertide
-from ordertide.checkpoint import checkpoint_dir
+from ordertide.checkpoint import checkpoint_dir, shuffle_files_removed
 from ordertide.pyfiles import ship_package
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -35,7 +35,8 @@ def work_folder(spark: SparkSession, name: str) -> str:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back: later stages and retries see one fixed copy."""
     path = work_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    with shuffle_files_removed(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
