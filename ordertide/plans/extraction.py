@@ -22,8 +22,7 @@ from ordertide.plans.export import TABLE_NAMES, publish_documents
 from ordertide.schema import EXTRACT_SLICES
 from ordertide.sinks.reports import new_run_id
 from ordertide.sources.api import fetch_slices, window_slices
-from ordertide.sources.landed import landed_from_pages
-from ordertide.sources.pages import classify_pages
+from ordertide.sources.landed import landed_from_parsed, parsed_once
 
 SLICE = ["store", "sync_id", "slice_no"]
 
@@ -43,11 +42,11 @@ def fetched_documents(slices: DataFrame, configs: DataFrame, landing_dir: str, r
     """
     answers = _landed(fetch_slices(slices, configs, **api).withColumn("page_id", F.monotonically_increasing_id()), landing_dir, "answers", run_id)
     # Every status below 400 is a page to read.
-    pages = classify_pages(answers.where("ended is null and http_status < 400").withColumn("http_status", F.lit(200)))
-    orders = F.coalesce(F.col("_parsed")["orders"], F.array())
+    pages = parsed_once(answers.where("ended is null and http_status < 400").withColumn("http_status", F.lit(200)))
+    times = F.coalesce(F.col("_parsed")["orders"]["created_at"], F.array())  # one for each order; nothing else of it is read here
     read = pages.groupBy(*SLICE).agg(
-        F.count_if(F.col("reason").isNull()).alias("pages"), F.sum(F.when(F.col("reason").isNull(), F.size(orders))).alias("orders"),
-        F.min("reason").alias("reason"), F.max(F.exists(orders, lambda o: parse_instant(o["created_at"]).isNull())).alias("bad_time"))
+        F.count_if(F.col("reason").isNull()).alias("pages"), F.sum(F.when(F.col("reason").isNull(), F.size(times))).alias("orders"),
+        F.min("reason").alias("reason"), F.max(F.exists(times, lambda t: parse_instant(t).isNull())).alias("bad_time"))
     asked = answers.groupBy(*SLICE).agg(
         F.count_if(F.col("ended").isNull()).alias("requests"), F.max("ended").alias("ended"), F.max("error").alias("error"),
         F.min("requested_at").alias("started_at"), F.max("requested_at").alias("finished_at"))
@@ -57,10 +56,8 @@ def fetched_documents(slices: DataFrame, configs: DataFrame, landing_dir: str, r
     outcome = _landed(went.select(*SLICE, "slice_start", "slice_end", F.when(done, "done").otherwise("failed").alias("status"),
                                   *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("requests", "pages", "orders")],
                                   "started_at", "finished_at", "error"), landing_dir, "slices", run_id)
-    good = answers.where("ended is null and http_status < 400").withColumn("http_status", F.lit(200)).join(
-        outcome.where("status = 'done'"), SLICE, "left_semi")
-    documents = landed_from_pages(good).join(good.select("page_id", "slice_no"), "page_id")
-    return outcome, _landed(documents, landing_dir, "documents", run_id)
+    good = pages.join(outcome.where("status = 'done'"), SLICE, "left_semi")
+    return outcome, _landed(landed_from_parsed(good, "slice_no"), landing_dir, "documents", run_id)
 
 
 def export_from_api(runs: DataFrame, configs: DataFrame, output_dir: str, **api: str) -> DataFrame:
